@@ -1,3 +1,23 @@
-"""DuckDB SQL stating what some queries return, used to test them."""
+"""DuckDB SQL stating what some queries return, used to test them.
 
-ORACLES: dict[str, str] = {}
+Each entry runs over the raw tables registered as views under their names.
+"""
+
+from emporia.operators import analysis_sql as A
+from emporia.plans import warehouse_sql as W
+
+ORACLES: dict[str, str] = {
+    "stage_sales": W.STAGE_SALES_SQL,
+    "stage_customers": W.STAGE_CUSTOMERS_SQL,
+    "stage_products": W.STAGE_PRODUCTS_SQL,
+    "stage_stores": W.STAGE_STORES_SQL,
+    "stage_exchange_rates": W.STAGE_EXCHANGE_RATES_SQL,
+    "sales_lines": W.SALES_LINES_SQL,
+    "build_sales_fact": W.SALES_FACT_SQL,
+    "revenue_by_category": A.REVENUE_BY_CATEGORY_SQL,
+    "channel_split": A.CHANNEL_SPLIT_SQL,
+    "revenue_by_year": A.REVENUE_BY_YEAR_SQL,
+    "revenue_by_country": A.REVENUE_BY_COUNTRY_SQL,
+    "overall_kpis": A.OVERALL_KPIS_SQL,
+    "fx_gaps": A.FX_GAPS_SQL,
+}

@@ -66,12 +66,13 @@ def sales_lines(sales: DataFrame, products: DataFrame, rates: DataFrame, keep_ex
     priced = sales.join(prod, "product_key", "left").join(
         bounded_broadcast(fx, MAX_BROADCAST_RATE_ROWS), ["order_date", "currency_code"], "left")
 
-    rev_list = F.round(F.col("quantity") * F.col("_price_dec"), 2)
-    cost_list = F.round(F.col("quantity") * F.col("_cost_dec"), 2)
+    # amounts are narrowed to decimal(18,2) so the division keeps 15 decimals
+    rev_list = F.round(F.col("quantity") * F.col("_price_dec"), 2).cast(X.CENTS)
+    cost_list = F.round(F.col("quantity") * F.col("_cost_dec"), 2).cast(X.CENTS)
     rate = F.coalesce(F.col("rate_dec"), F.lit(1).cast(X.RATE))
     rate_nz = F.nullif(rate, F.lit(0).cast(X.RATE))
-    rev = F.round(F.try_divide(rev_list, rate_nz), 2)
-    cost = F.round(F.try_divide(cost_list, rate_nz), 2)
+    rev = F.round(F.try_divide(rev_list, rate_nz), 2).cast(X.CENTS)
+    cost = F.round(F.try_divide(cost_list, rate_nz), 2).cast(X.CENTS)
     missing = (F.col("rate_dec").isNull() & F.col("currency_code").isNotNull()
                & (F.col("currency_code") != "USD"))
 
@@ -83,8 +84,9 @@ def sales_lines(sales: DataFrame, products: DataFrame, rates: DataFrame, keep_ex
         cost.alias("_cost"),
     ).where(F.col("_rev") > 0)
 
-    profit = F.round(F.col("_rev") - F.col("_cost"), 2)
-    margin = F.round((F.col("_rev") - F.col("_cost")) * 100 / F.col("_rev"), 2)
+    profit = (F.col("_rev") - F.col("_cost")).cast(X.CENTS)
+    margin = F.round(((F.col("_rev") - F.col("_cost")) * 100).cast("decimal(20,2)")
+                     / F.col("_rev").cast(X.CENTS), 2)
     days = F.datediff(F.col("delivery_date"), F.col("order_date"))
     out = money.select(
         "*",
