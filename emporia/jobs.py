@@ -520,3 +520,26 @@ def top_anomalies(spark, root):
 
 def product_anomaly_scan(spark, root):
     return N.product_anomaly_scan(anomaly_features(spark, root))
+
+
+# ---------------------------------------------------------------- incremental and streaming
+
+def incremental_fact_upsert(spark, root):
+    from emporia.streaming import fact_stream as FS
+    return FS.incremental_fact_upsert(spark, root).select(*STREAM_FACT_COLUMNS)
+
+
+def streaming_sales_fact(spark, root):
+    from emporia.streaming import fact_stream as FS
+    return FS.streaming_sales_fact(spark, root).select(*STREAM_FACT_COLUMNS)
+
+
+def streaming_executive_summary(spark, root):
+    from emporia.streaming import fact_stream as FS
+    return FS.streaming_executive_summary(spark, root).select(
+        "month_start", "store_country", "category", "channel", "revenue_usd", "profit_usd", "total_orders",
+        "total_units", "unique_customers")
+
+
+STREAM_FACT_COLUMNS = ["sale_key", "order_number", "line_item", "order_date", "customer_key", "store_key",
+                       "product_key", "quantity", "revenue_usd", "cost_usd", "profit_usd"]
