@@ -43,7 +43,7 @@ def _edge_tables(spark):
         (3, "Unsold Cable", "B", "Red", "$1.00", "$5.00", 201, "Speakers", 2, "Audio"),
         (4, "Free Sample", "B", "Red", "$1.00", "$0.00", 201, "Speakers", 2, "Audio"),
     ]
-    customers = [
+    customers = [  # made-up customers for the test
         (1, "female", "Ann A", "Town", None, "State", "1", "Germany", "Europe", "12/31/1986"),
         (2, "Male", "Bob B", "Town", "NA", "State", "2", "Germany", "Europe", "bad"),
         (3, "Male", "Cid C", "Town", "BE", "State", "3", "Germany", "Europe", "1/1/1987"),
