@@ -1,7 +1,7 @@
 """Headered CSV files with detected encoding and delimiter.
 
-Encoding: the text is read as UTF-8 and checked for replacement characters in
-one distributed pass; files that are not valid UTF-8 are read as ISO-8859-1,
+Encoding: the raw lines are checked for invalid UTF-8 byte sequences in one
+distributed pass; files that are not valid UTF-8 are read as ISO-8859-1,
 which decodes any byte. Delimiter: the most frequent of comma, semicolon, tab
 and pipe over the first lines. Malformed lines are reported: lines with more
 fields than the header are skipped, shorter lines are kept with NULLs.
@@ -19,7 +19,7 @@ SNIFF_LINES = 20
 
 def detect_encoding(spark: SparkSession, path: str) -> str:
     """``UTF-8`` unless some line fails to decode, then ``ISO-8859-1``."""
-    bad = spark.read.text(path).where(F.col("value").contains("�")).limit(1).count()
+    bad = spark.read.text(path).where(~F.is_valid_utf8("value")).limit(1).count()
     return "ISO-8859-1" if bad else "UTF-8"
 
 
@@ -43,9 +43,9 @@ def read_csv_auto(spark: SparkSession, path: str, schema: T.StructType | None =
            .option("columnNameOfCorruptRecord", "_corrupt_record").schema(T.StructType(fields)).csv(path))
     raw = raw.withColumn("_fields", F.size(F.split(F.regexp_replace("_corrupt_record", '"[^"]*"', ""),
                                                    "\\t" if sep == "\t" else ("\\|" if sep == "|" else sep))))
-    # the predicate also reads the first parsed field: Spark refuses scans that
-    # need nothing but the corrupt-record column
-    seen = F.length(F.coalesce(F.col(f"`{header[0]}`"), F.lit(""))) >= 0
+    # the predicate reads every parsed field, so the parser tokenizes whole
+    # lines (and Spark refuses scans of the corrupt-record column alone)
+    seen = F.length(F.concat_ws("", *[F.col(f"`{c}`") for c in header])) >= 0
     too_long = F.col("_corrupt_record").isNotNull() & (F.col("_fields") > len(header)) & seen
     bad = raw.where(too_long).select(F.lit(path).alias("file"), F.col(f"`{header[0]}`").alias("first_field"),
                                      F.col("_corrupt_record").alias("line"),
