@@ -4,6 +4,7 @@ Each entry runs over the raw tables registered as views under their names.
 """
 
 from emporia.operators import analysis_sql as A
+from emporia.operators import profile_sql as P
 from emporia.plans import warehouse_sql as W
 
 ORACLES: dict[str, str] = {
@@ -20,4 +21,7 @@ ORACLES: dict[str, str] = {
     "revenue_by_country": A.REVENUE_BY_COUNTRY_SQL,
     "overall_kpis": A.OVERALL_KPIS_SQL,
     "fx_gaps": A.FX_GAPS_SQL,
+    "inactive_customers": P.INACTIVE_CUSTOMERS_SQL,
+    "value_counts": P.VALUE_COUNTS_SQL,
+    "duplicate_rows": P.DUPLICATE_ROWS_SQL,
 }
