@@ -10,13 +10,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emporia.llm import decontaminate, language, mixing, pii, simhash
+from emporia.llm import decontaminate, hosts, language, licenses, mixing, ngram_model, pii, quality, simhash, spotsigs
 from emporia.llm.text import id_fold
 
 #: Parameters shared with the corpus pipeline.
 SHINGLE_WORDS, MAX_BITS = 3, 2
 WINDOW_WORDS = 10
 SOURCE_WEIGHTS, MIX_SHARE = [5.0, 2.0, 1.0], 1.5
+URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -64,3 +65,58 @@ def source_mix(spark: SparkSession, root: str) -> DataFrame:
     docs = _table(spark, root, "documents").select("doc_id", "source", mixing.word_count(F.col("text")).alias("size"))
     mixed = mixing.mix(docs, SOURCE_WEIGHTS, MIX_SHARE)
     return mixed.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
+
+
+def edited_fingerprints(spark: SparkSession, root: str) -> DataFrame:
+    """How far each document's fingerprint stands from that of an edited copy and from the next document's.
+
+    The edited copy ends with the start of the next document in place of the
+    last quarter of its own text.
+    """
+    text = F.coalesce("text", F.lit(""))
+    docs = _table(spark, root, "documents").select("doc_id", text.alias("text"), spotsigs.signatures(text).alias("fingerprint"))
+    quarter = F.floor(F.length("text") / 4).cast("int")
+    edited = F.concat(F.left("text", F.length("text") - quarter), F.left("next_text", quarter))
+    pairs = spotsigs.with_next(docs, "doc_id", ["text", "fingerprint"]).select(
+        "doc_id", F.length("text").cast("long").alias("n_chars"), "fingerprint", "next_fingerprint", edited.alias("edited"))
+    return pairs.select("doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), "fingerprint", "next_fingerprint",
+                        spotsigs.signatures(F.col("edited")).alias("edited_fingerprint")).select(
+        "doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint",
+        spotsigs.likeness(F.col("fingerprint"), F.col("edited_fingerprint")).alias("near_edited"),
+        spotsigs.likeness(F.col("fingerprint"), F.col("next_fingerprint")).alias("near_next"))
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Each document's quality, learned from two thirds of the labelled ones."""
+    docs = _table(spark, root, "documents").select("doc_id", "text", (id_fold(F.col("doc_id"), 3) == 1).alias("held_out"))
+    known = _table(spark, root, "labels").select("doc_id", "quality").where(id_fold(F.col("doc_id"), 3) != 1)
+    measured = docs.where(~F.col("held_out")).select("doc_id", quality.statistics(F.col("text")).alias("stats"))
+    model = quality.train(measured.join(known, "doc_id"))
+    scored = quality.score_quality(docs, model)
+    return scored.select("doc_id", "held_out", "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def page_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Which pages to keep by rules and host reputation.
+
+    A page address ends with the number of the document it shows; a page is
+    bad if that document is labelled as of poor quality or toxic.
+    """
+    pages = _table(spark, root, "pages").select("page_id", "url")
+    shown = F.regexp_extract(hosts.url_parts(F.col("url"))[1], r"/([0-9]{1,18})(?:\.[a-z]+)?$", 1).try_cast("long")
+    bad = ((F.col("quality") == 0) | (F.col("toxic") == 1)).cast("int")
+    outcomes = pages.select("url", shown.alias("doc_id")).where("doc_id is not null").join(
+        _table(spark, root, "labels"), "doc_id").select("url", bad.alias("bad"))
+    return hosts.filter_urls(pages, outcomes, URL_RULES).select("page_id", "host", "path", "rule", "verdict", "bad_share")
+
+
+def text_probabilities(spark: SparkSession, root: str) -> DataFrame:
+    """Each document's probability under a language model of four fifths of them."""
+    held_out = id_fold(F.col("doc_id"), 5) == 1
+    scored = ngram_model.score_texts(_table(spark, root, "documents").select("doc_id", "text", (~held_out).alias("train")))
+    return scored.select("doc_id", (~F.col("train")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def license_notices(spark: SparkSession, root: str) -> DataFrame:
+    """License notices in each document."""
+    return licenses.scan_licenses(_table(spark, root, "documents").select("doc_id", "text")).drop("text")
