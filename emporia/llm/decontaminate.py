@@ -8,32 +8,27 @@ DataFrame functions.
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from functools import reduce
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from emporia.llm.text import ascii_lower, let, row_key
+from emporia.llm.text import let, row_key
 from emporia.operators.joins import bounded_broadcast
 from emporia.session import materialize
 
-#: Runs of ASCII letters, digits and all characters beyond ASCII; the second form takes text before lower-casing.
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+#: A word is a run of ASCII letters, digits and characters beyond ASCII; all other ASCII characters part words.
+SEPARATORS = "".join(chr(c) for c in range(128) if not chr(c).isalnum())
 RAW_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 #: Benchmark windows broadcast at a time; a larger benchmark is searched in blocks of this size.
 WINDOWS_PER_BLOCK = 1_000_000
 
 
 def _words(text: Column) -> Column:
-    return F.regexp_extract_all(ascii_lower(text), F.lit(WORD), F.lit(0))
-
-
-def _windows(words: Column, length: Column | int, body) -> Column:
-    """``body`` of each run of ``length`` of the computed ``words``, in order; none if there are fewer words."""
-    last = F.size(words) - length + 1
-    starts = F.when(last >= 1, F.sequence(F.lit(1), last)).otherwise(F.array().cast("array<int>"))
-    return F.transform(starts, lambda i: body(F.slice(words, i, length)))
+    """The words of a text with A-Z lower-cased; none for null."""
+    spaced = F.translate(F.coalesce(text, F.lit("")), SEPARATORS + ascii_uppercase, " " * len(SEPARATORS) + ascii_lowercase)
+    return F.array_remove(F.split(spaced, " "), "")
 
 
 def benchmark_windows(benchmark: DataFrame, window_words: int) -> DataFrame:
@@ -43,15 +38,18 @@ def benchmark_windows(benchmark: DataFrame, window_words: int) -> DataFrame:
     words has none.
     """
     def cut(words: Column) -> Column:
-        return _windows(words, F.greatest(F.lit(1), F.least(F.size(words), F.lit(window_words))), lambda w: w)
+        n = F.least(F.size(words), F.lit(window_words))
+        starts = F.when(n > 0, F.sequence(F.lit(1), F.size(words) - n + 1)).otherwise(F.array().cast("array<int>"))
+        return F.transform(starts, lambda i: F.slice(words, i, n))
 
     return (benchmark.select("item_id", F.explode(let(_words(F.col("text")), cut)).alias("window"))
             .groupBy("window").agg(F.collect_set(F.col("item_id").cast("string")).alias("items"))
-            .select("window", F.size("window").alias("n"), F.xxhash64("window").alias("h"), "items"))
+            .select("window", F.size("window").alias("n"), "items"))
 
 
-def _with_hashes(n: int) -> Callable[[Column], Column]:
-    return lambda words: F.struct(words.alias("words"), _windows(words, n, F.xxhash64).alias("hashes"))
+def _hash_of(words: str, start: Column | int, n: int) -> Column:
+    """Hash of ``n`` words from a place; plain element access keeps it in generated code."""
+    return F.xxhash64(*[F.get(F.col(words), start + F.lit(k)) for k in range(n)])
 
 
 def find_passages(docs: DataFrame, benchmark: DataFrame, window_words: int = 10,
@@ -63,17 +61,17 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, window_words: int = 10,
     """
     windows = materialize(benchmark_windows(benchmark, window_words))
     sizes = {r["n"]: r["count"] for r in windows.groupBy("n").count().collect()}  # at most window_words lengths
-    texts = docs.select(row_key(F.col("doc_id"), F.xxhash64("text")).alias("_row"), F.col("text"))
+    texts = docs.select(row_key(F.col("doc_id"), F.xxhash64("text")).alias("_row"), _words(F.col("text")).alias("words"))
+    scanned = texts.select("_row", "words", F.posexplode_outer("words").alias("start", "_word"))
     found = []
     for n, count in sorted(sizes.items()):
-        both = let(_words(F.col("text")), _with_hashes(n))
-        hashed = (texts.select("_row", both.alias("w"))
-                  .select("_row", "w.words", F.posexplode("w.hashes").alias("start", "h")))
+        own = windows.where(F.col("n") == n).select("window", "items", _hash_of("window", F.lit(0), n).alias("h"))
         blocks = -(-count // windows_per_block)
         for block in range(blocks):
-            own = windows.where((F.col("n") == n) & (F.pmod("h", F.lit(blocks)) == block)).drop("n")
-            found.append(hashed.join(F.broadcast(own), "h")
-                         .where(F.slice("words", F.col("start") + 1, n) == F.col("window"))
+            part = own.where(F.pmod("h", F.lit(blocks)) == block)
+            # inside coalesce the comparison is no join key, so only rows with an equal hash are compared
+            same = F.coalesce(F.slice("words", F.col("start") + 1, n) == F.col("window"), F.lit(False))
+            found.append(scanned.join(F.broadcast(part), (_hash_of("words", F.col("start"), n) == F.col("h")) & same)
                          .select("_row", F.struct("start", (F.col("start") + n).alias("end")).alias("span"), "items"))
     if not found:
         return texts.limit(0).select("_row", F.array(F.struct(F.lit(0).alias("start"), F.lit(0).alias("end")))
