@@ -47,23 +47,14 @@ def parse_int_half_up(c) -> Column:
     return F.round(parse_number(c), 0).try_cast("int")
 
 
-def round_half_up(c, scale: int = 2) -> Column:
-    """Round an exact decimal half away from zero."""
-    return F.round(col(c), scale)
-
-
-def to_double(c) -> Column:
-    return col(c).cast("double")
-
-
 def money_sum(c, scale: int = 2) -> Column:
     """Exact sum of a money column, rounded half away from zero, as double."""
     return F.round(F.sum(col(c).cast(CENTS)), scale).cast("double")
 
 
-def exact_sum(c) -> Column:
-    """Exact (order independent) sum of a 2-place money column, as double."""
-    return F.sum(col(c).cast(CENTS)).cast("double")
+def unrounded_avg(c) -> Column:
+    """Mean as a double: exact sum, divided last, so no decimal place is cut."""
+    return F.try_divide(F.sum(col(c)).cast("double"), F.count(col(c)))
 
 
 def exact_avg(c, scale: int | None = 2) -> Column:
@@ -72,27 +63,6 @@ def exact_avg(c, scale: int | None = 2) -> Column:
     return (F.round(m, scale) if scale is not None else m).cast("double")
 
 
-def safe_div(a, b) -> Column:
-    """``a / b`` that is NULL when ``b`` is 0 or NULL instead of failing."""
-    return F.try_divide(col(a), col(b))
-
-
-def round_ratio(num, den, scale: int = 2, factor: int = 1) -> Column:
-    """``round(num / den * factor, scale)`` on exact decimals, NULL on zero."""
-    n = col(num).cast("decimal(28,6)") * F.lit(factor)
-    q = F.try_divide(n, col(den).cast("decimal(28,6)"))
-    return F.round(q, scale).cast("double")
-
-
-def surrogate_key(*cols) -> Column:
-    """Lower-case hex MD5 of the values as text joined by ``-``.
-
-    NULL parts become an empty-string placeholder so the key is never NULL.
-    """
-    parts = [F.coalesce(col(c).cast("string"), F.lit("_null_")) for c in cols]
-    return F.md5(F.concat_ws("-", *parts))
-
-
 def month_start(c) -> Column:
     return F.trunc(col(c), "month")
 
@@ -106,11 +76,6 @@ def day_of_week_sun0(c) -> Column:
     return (F.dayofweek(col(c)) - 1).cast("int")
 
 
-def year_diff(later, earlier) -> Column:
-    """Difference of calendar years, as an int."""
-    return (F.year(col(later)) - F.year(col(earlier))).cast("int")
-
-
 def fmt_money_whole(c) -> Column:
     """``$1,234`` style text: whole dollars with thousands separators."""
     return F.concat(F.lit("$"), F.format_number(F.round(col(c), 0), 0))

@@ -1,7 +1,7 @@
 """Ready-to-run jobs: each takes a session and the folder of raw tables.
 
 Every job reads the raw tables under ``root`` (Parquet files named after the
-tables) and returns a lazy DataFrame; nothing is collected. Jobs that store
+tables) and returns a lazy DataFrame. Building one may already count or checkpoint rows. Jobs that store
 marts write under ``warehouse_location(spark)``.
 """
 
@@ -106,6 +106,11 @@ def build_dim_store(spark, root):
     return _write_and_read(spark, _w(spark, root).dim_store, "dim_store")
 
 
+def build_dim_date(spark, root):
+    """The calendar from 2015 to 2022; ``root`` is not read."""
+    return _w(spark, root).dim_date()
+
+
 def build_executive_summary(spark, root):
     """Write the fact, then build and write the summary from the written fact."""
     fact = build_sales_fact(spark, root)

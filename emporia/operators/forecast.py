@@ -111,7 +111,8 @@ class SeriesFit:
         return trend * (1.0 + season) * self.scale
 
     def seasonal_effect(self, ref_year: int) -> np.ndarray:
-        days = np.array([(dt.date(ref_year, m, 15) - self.t0).days for m in range(1, 13)], dtype=float)
+        """The season's share on the first of each month, the day that monthly series are fitted on."""
+        days = np.array([(dt.date(ref_year, m, 1) - self.t0).days for m in range(1, 13)], dtype=float)
         return _fourier(days, self.order) @ self.beta_s
 
     def intervals(self, yhat: np.ndarray, steps_ahead: np.ndarray, seed: int = 7, sims: int = 500):

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from emporia.functions import exprs as X
+
 from emporia.operators.ordered import global_order
 
 DEC = "decimal(38,6)"
@@ -19,7 +21,7 @@ def list_price_kpis(lp: DataFrame) -> DataFrame:
     """Headline KPIs at list price, unrounded."""
     g = lp.agg(
         F.sum("_rev").alias("_r"), F.sum("_profit").alias("_p"),
-        F.avg(F.col("margin_pct").cast(DEC)).alias("_m"),
+        X.unrounded_avg(F.col("margin_pct").cast(DEC)).alias("_m"),
         F.countDistinct("order_number").alias("total_orders"),
         F.count(F.lit(1)).alias("total_line_items"),
         F.sum("quantity").cast("long").alias("total_units"),
@@ -29,7 +31,7 @@ def list_price_kpis(lp: DataFrame) -> DataFrame:
         F.col("_p").cast("double").alias("total_profit"),
         F.col("_m").cast("double").alias("avg_margin_pct"),
         "total_orders",
-        F.try_divide(F.col("_r"), F.col("total_orders").cast("decimal(20,0)")).cast("double").alias("avg_order_value"),
+        F.try_divide(F.col("_r").cast("double"), F.col("total_orders")).alias("avg_order_value"),
         "total_line_items", "total_units", "distinct_products")
 
 
@@ -53,7 +55,7 @@ def category_breakdown(lp: DataFrame) -> DataFrame:
         F.sum("_rev").alias("_r"), F.sum("_profit").alias("_p"),
         F.countDistinct("order_number").alias("orders"),
         F.sum("quantity").cast("long").alias("units"),
-        F.avg(F.col("margin_pct").cast(DEC)).alias("_m"))
+        X.unrounded_avg(F.col("margin_pct").cast(DEC)).alias("_m"))
     # the total is one row, so this cross join is a broadcast of a single row
     return g.crossJoin(F.broadcast(total)).select(
         "category",
@@ -69,7 +71,7 @@ def seasonality_pivot(lp: DataFrame) -> DataFrame:
     """Year by month revenue in millions; months without lines are NULL."""
     p = (lp.where(F.col("year").isNotNull() & F.col("month").isNotNull())
          .groupBy("year").pivot("month", list(range(1, 13))).agg(F.sum("_rev")))
-    return p.select("year", *[(F.col(str(m)) / 1_000_000).cast("double").alias(f"m{m:02d}") for m in range(1, 13)]) \
+    return p.select("year", *[(F.col(str(m)).cast("double") / 1_000_000).alias(f"m{m:02d}") for m in range(1, 13)]) \
             .orderBy("year")
 
 
@@ -88,7 +90,7 @@ def annual_growth(lp: DataFrame) -> DataFrame:
     g = lp.where(F.col("year").isNotNull()).groupBy("year").agg(F.sum("_rev").alias("_r"))
     prev = F.lag("_r").over(Window.orderBy("year"))
     return g.select("year", F.col("_r").cast("double").alias("revenue"),
-                    F.try_divide((F.col("_r") - prev) * 100, prev).cast("double").alias("growth_pct")).orderBy("year")
+                    F.try_divide((F.col("_r") - prev).cast("double") * 100, prev.cast("double")).alias("growth_pct")).orderBy("year")
 
 
 def pareto_share(lp: DataFrame, fraction: float = 0.2) -> DataFrame:

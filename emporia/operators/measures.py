@@ -82,7 +82,7 @@ def top_n_revenue(fact: DataFrame, n: int = 10) -> DataFrame:
     return j.select("order_year", F.lit(n).cast("int").alias("n"), "names_counted",
                     F.col("_top").cast("double").alias("top_n_revenue"),
                     F.col("_t").cast("double").alias("total_revenue"),
-                    F.try_divide(F.col("_top"), F.col("_t")).cast("double").alias("share"))
+                    F.try_divide(F.col("_top").cast("double"), F.col("_t").cast("double")).alias("share"))
 
 
 def customer_kpis(dim_customer: DataFrame) -> DataFrame:
@@ -90,8 +90,8 @@ def customer_kpis(dim_customer: DataFrame) -> DataFrame:
     g = dim_customer.rollup("country").agg(
         F.grouping("country").alias("_all"),
         F.count(F.lit(1)).alias("customers"),
-        F.avg(F.when(F.col("has_orders"), F.col("total_revenue_usd").cast(DEC))).cast("double").alias("avg_clv"),
-        F.avg(F.when(F.col("has_orders"), F.col("days_since_last_order").cast("decimal(20,0)"))).cast("double")
+        X.unrounded_avg(F.when(F.col("has_orders"), F.col("total_revenue_usd").cast(DEC))).alias("avg_clv"),
+        X.unrounded_avg(F.when(F.col("has_orders"), F.col("days_since_last_order")))
         .alias("avg_recency_days"),
         (F.count_if(~F.col("has_orders")) / F.count(F.lit(1))).alias("inactive_rate"),
         (F.count_if(F.col("total_orders") > 1) / F.count(F.lit(1))).alias("repeat_rate"))

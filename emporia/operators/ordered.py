@@ -3,8 +3,8 @@
 A plain ``Window.orderBy`` (no partition) moves every row into one task.
 ``global_order`` instead:
 
-1. samples the sort keys (a bounded sample) and freezes range boundaries as
-   literals, so every use of the plan sees the same buckets;
+1. range-partitions the rows by sort key into buckets of a fixed size, and
+   checkpoints them so that every later step sees the same buckets;
 2. numbers rows and runs sums inside each bucket with a partitioned window;
 3. adds per-bucket offsets, computed from one row per bucket.
 
@@ -15,17 +15,15 @@ metric (many customers with one order) still split across buckets.
 from __future__ import annotations
 
 import math
-from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from emporia.operators.joins import bounded_broadcast
 from emporia.session import materialize
 
-#: Target rows per bucket, and the bound on buckets (and so on driver data).
+#: Target rows per bucket; the number of buckets grows with the rows.
 ROWS_PER_BUCKET = 200_000
-MAX_BUCKETS = 4096
-SAMPLES_PER_BUCKET = 64
 
 
 def _sort_struct(df: DataFrame, order: list[tuple[str, bool, bool]], key: str) -> Column:
@@ -40,68 +38,33 @@ def _sort_struct(df: DataFrame, order: list[tuple[str, bool, bool]], key: str) -
     return F.struct(*fields)
 
 
-def _lit_struct(values: tuple, dtype) -> Column:
-    return F.struct(*[F.lit(v).cast(f.dataType).alias(f.name) for v, f in zip(values, dtype.fields)])
-
-
-def _bucket_expr(k: Column, bounds: list[tuple], dtype) -> Column:
-    """Number of boundaries <= k, as a balanced tree of comparisons."""
-    def tree(lo: int, hi: int) -> Column:
-        if lo == hi:
-            return F.lit(lo)
-        mid = (lo + hi + 1) // 2
-        return F.when(k >= _lit_struct(bounds[mid - 1], dtype), tree(mid, hi)).otherwise(tree(lo, mid - 1))
-    return tree(0, len(bounds))
-
-
 def global_order(df: DataFrame, order: list[tuple[str, bool, bool]], key: str,
                  value: str | None = None, prefix: str = "") -> DataFrame:
     """Add ``{prefix}rn`` (1-based position) and ``{prefix}n`` (row count).
 
     With ``value`` (an exact decimal column) also add ``{prefix}running``, the
     running sum of ``value`` up to and including the row, and
-    ``{prefix}total``. ``df`` is checkpointed once, since it feeds the count,
-    the sample, the bucket totals and the final pass.
+    ``{prefix}total``.
     """
-    base = materialize(df.withColumn("_k", _sort_struct(df, order, key)))
-    n = base.count()
-    kt = base.schema["_k"].dataType
-    buckets = max(1, min(MAX_BUCKETS, math.ceil(n / ROWS_PER_BUCKET)))
-    bounds: list[tuple] = []
-    if buckets > 1:
-        frac = min(1.0, buckets * SAMPLES_PER_BUCKET / n)
-        sample = sorted(tuple(r["_k"]) for r in base.sample(fraction=frac, seed=17).select("_k").collect())
-        step = len(sample) / buckets
-        seen = set()
-        for i in range(1, buckets):
-            b = sample[min(len(sample) - 1, int(i * step))]
-            if b not in seen:
-                seen.add(b)
-                bounds.append(b)
-    bucketed = base.withColumn("_b", _bucket_expr(F.col("_k"), bounds, kt))
-    aggs = [F.count(F.lit(1)).alias("c")]
+    keyed = materialize(df.withColumn("_k", _sort_struct(df, order, key)))
+    buckets = max(1, math.ceil(keyed.count() / ROWS_PER_BUCKET))
+    base = materialize(keyed.repartitionByRange(buckets, "_k").withColumn("_b", F.spark_partition_id()))
+    before = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)  # one row per bucket
+    whole = Window.partitionBy()
+    aggs = [F.count(F.lit(1)).alias("c")] + ([F.sum(value).alias("s")] if value else [])
+    stats = base.groupBy("_b").agg(*aggs)
+    offsets = [F.coalesce(F.sum("c").over(before), F.lit(0)).alias("_c0"), F.sum("c").over(whole).alias(f"{prefix}n")]
     if value:
-        aggs.append(F.sum(value).alias("s"))
-    stats = {r["_b"]: r for r in bucketed.groupBy("_b").agg(*aggs).collect()}
-    cnt_off, sum_off = [], []
-    c_acc, s_acc = 0, Decimal(0)
-    for b in range(len(bounds) + 1):
-        cnt_off.append(c_acc)
-        sum_off.append(s_acc)
-        if b in stats:
-            c_acc += stats[b]["c"]
-            if value and stats[b]["s"] is not None:
-                s_acc += stats[b]["s"]
+        vt = base.schema[value].dataType
+        offsets += [F.coalesce(F.sum("s").over(before).cast(vt), F.lit(0).cast(vt)).alias("_s0"),
+                    F.sum("s").over(whole).cast(vt).alias(f"{prefix}total")]
+    bucketed = base.join(bounded_broadcast(stats.select("_b", *offsets), 100_000), "_b")
     w = Window.partitionBy("_b").orderBy("_k")
-    out = bucketed.withColumn(f"{prefix}rn", F.element_at(F.array(*[F.lit(x) for x in cnt_off]), F.col("_b") + 1)
-                              + F.row_number().over(w))
-    out = out.withColumn(f"{prefix}n", F.lit(n))
+    out = bucketed.withColumn(f"{prefix}rn", F.col("_c0") + F.row_number().over(w))
     if value:
-        vt = base.schema[value].dataType
-        offs = F.element_at(F.array(*[F.lit(x).cast(vt) for x in sum_off]), F.col("_b") + 1)
         running = F.sum(value).over(w.rowsBetween(Window.unboundedPreceding, 0))
-        out = out.withColumn(f"{prefix}running", offs + running).withColumn(f"{prefix}total", F.lit(s_acc).cast(vt))
-    return out.drop("_k", "_b")
+        out = out.withColumn(f"{prefix}running", F.col("_s0") + running)
+    return out.drop("_k", "_b", "_c0", "_s0")
 
 
 def ntile_from_position(rn: str, n: str, tiles: int = 5) -> Column:

@@ -350,13 +350,14 @@ def executive_summary(fact: DataFrame) -> DataFrame:
     """Monthly KPIs with prior-year and prior-month revenue and growth.
 
     The prior values come from the previous *existing* row of the same cell
-    (a gap is bridged to an earlier month), as the summary has always done.
+    (a gap is bridged to an earlier month); sales without a date sort last, so
+    they are never the month before a dated one.
     Cells are few (months x countries x categories x channels), so the
     windows run on a small aggregate.
     """
     k = monthly_kpis(fact)
     yw = Window.partitionBy("month_num", "store_country", "category", "channel").orderBy("year")
-    mw = Window.partitionBy("store_country", "category", "channel").orderBy("month_start")
+    mw = Window.partitionBy("store_country", "category", "channel").orderBy(F.col("month_start").asc_nulls_last())
     k = k.withColumn("_py", F.lag("_rev").over(yw)).withColumn("_pm", F.lag("_rev").over(mw))
 
     def growth(prior: str) -> F.Column:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,18 +27,18 @@ def spark_session(master: str = "local[*]", app: str = "emporia", **conf: str) -
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder of the cluster.
 
-    Read from ``spark.checkpoint.dir``; only when the session names none (a
-    local test session) is a fresh scratch folder taken and set.
+    Read from ``spark.checkpoint.dir``; only when the session names none is a
+    new folder taken under the warehouse, which all executors share too.
     """
     current = spark.conf.get("spark.checkpoint.dir", None)
     if not current:
         current = spark.sparkContext.getCheckpointDir()
     if current:
         return current
-    local = tempfile.mkdtemp(prefix="emporia-ckpt-")
-    spark.conf.set("spark.checkpoint.dir", local)
-    spark.sparkContext.setCheckpointDir(local)
-    return local
+    own = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/checkpoints-{uuid.uuid4().hex}"
+    spark.conf.set("spark.checkpoint.dir", own)
+    spark.sparkContext.setCheckpointDir(own)
+    return own
 
 
 def materialize(df: DataFrame) -> DataFrame:

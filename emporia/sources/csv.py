@@ -3,7 +3,7 @@
 Encoding: the raw lines are checked for invalid UTF-8 byte sequences in one
 distributed pass; files that are not valid UTF-8 are read as ISO-8859-1,
 which decodes any byte. Delimiter: the most frequent of comma, semicolon, tab
-and pipe over the first lines. Malformed lines are reported: lines with more
+and pipe over all lines. Malformed lines are reported: lines with more
 fields than the header are skipped, shorter lines are kept with NULLs.
 """
 
@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 DELIMITERS = [",", ";", "\t", "|"]
-SNIFF_LINES = 20
 
 
 def detect_encoding(spark: SparkSession, path: str) -> str:
@@ -24,10 +23,10 @@ def detect_encoding(spark: SparkSession, path: str) -> str:
 
 
 def detect_delimiter(spark: SparkSession, path: str, encoding: str) -> str:
-    """The candidate delimiter seen most often in the first lines (quotes ignored)."""
-    head = spark.read.option("encoding", encoding).text(path).limit(SNIFF_LINES)
+    """The candidate delimiter seen most often in the whole file (quotes ignored)."""
+    lines = spark.read.option("encoding", encoding).text(path)
     unquoted = F.regexp_replace("value", '"[^"]*"', "")
-    counts = head.agg(*[F.sum(F.size(F.split(unquoted, "\\" + d if d in "|" else d)) - 1).alias(f"d{i}")
+    counts = lines.agg(*[F.sum(F.size(F.split(unquoted, "\\" + d if d in "|" else d)) - 1).alias(f"d{i}")
                         for i, d in enumerate(DELIMITERS)]).first()
     best = max(range(len(DELIMITERS)), key=lambda i: (counts[f"d{i}"] or 0, -i))
     return DELIMITERS[best]

@@ -12,10 +12,11 @@ if TESTS not in sys.path:
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     from emporia.session import spark_session
 
-    s = spark_session("local[4]", "emporia-tests", spark_sql_shuffle_partitions="8")
+    s = spark_session("local[4]", "emporia-tests", spark_sql_shuffle_partitions="8",
+                      spark_sql_warehouse_dir=str(tmp_path_factory.mktemp("warehouse")))
     s.sparkContext.setLogLevel("ERROR")
     yield s
 
