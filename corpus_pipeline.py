@@ -14,8 +14,9 @@ from emporia.llm import decontaminate, language, mixing, pii, simhash
 from emporia.llm.queries import MAX_BITS, MIX_SHARE, SHINGLE_WORDS, SOURCE_WEIGHTS, WINDOW_WORDS
 from emporia.session import scratch_path
 
-#: A text whose best language is less likely than this is in none of them.
-LEAST_LANGUAGE_SCORE = 0.5
+#: A text whose best language is less likely than this is in none of them. Short or mixed texts are often uncertain
+#: between two languages, so the bound lies well below one half.
+LEAST_LANGUAGE_SCORE = 0.3
 
 
 def keep_known_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
