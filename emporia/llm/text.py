@@ -11,11 +11,6 @@ from pyspark.sql import functions as F
 SPACED_WORD = r"[^\x20\x09-\x0D]+"
 
 
-def ascii_lower(text: Column) -> Column:
-    """Lower-case A to Z only; null becomes the empty text."""
-    return F.translate(F.coalesce(text, F.lit("")), "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
-
-
 def id_fold(doc_id: Column, folds: int) -> Column:
     """A stable fold number in ``0 .. folds - 1`` from an id written as text (null counts as empty)."""
     return F.crc32(F.coalesce(doc_id.cast("string"), F.lit("")).cast("binary")) % folds
