@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from emporia.llm import decontaminate, language, mixing, pii, simhash
 from emporia.llm.queries import MAX_BITS, MIX_SHARE, SHINGLE_WORDS, SOURCE_WEIGHTS, WINDOW_WORDS
+from emporia.llm.text import columns_beside
 from emporia.session import scratch_path
 
 #: A text whose best language is less likely than this is in none of them. Short or mixed texts are often uncertain
@@ -42,11 +43,11 @@ def hide_personal_data(spark: SparkSession, docs: DataFrame, root: str) -> DataF
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Repeat or leave out documents so that sources meet their weights; one row per copy."""
-    sized = docs.select("doc_id", "source", mixing.word_count(F.col("text")).alias("size"))
-    copies = mixing.mix(sized, SOURCE_WEIGHTS, MIX_SHARE).where("copies > 0").select("doc_id", "copies")
-    return docs.join(copies, "doc_id").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).drop(
-        "copies")
+    """Repeat or leave out documents so that sources meet their weights; one row per copy, numbered in ``copy``."""
+    sized = docs.select(*columns_beside(docs, "size", "copy"), mixing.word_count(F.col("text")).alias("size"))
+    mixed = mixing.mix(sized, SOURCE_WEIGHTS, MIX_SHARE).where("copies > 0")
+    return (mixed.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
+            .drop("size", "source_size", "target", "copies"))
 
 
 STAGES = [

@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from emporia.llm.text import SPACED_WORD
+from emporia.llm.text import SPACED_WORD, columns_beside
 from emporia.session import materialize, ship_by_value
 
 MOST_COPIES = 2
@@ -105,19 +105,20 @@ def _round_copies(cells: pd.DataFrame) -> pd.DataFrame:
 
 
 def mix(docs: DataFrame, weights: list[float], share: float) -> DataFrame:
-    """Add how often the mix takes each document of ``docs`` (doc_id, source, size).
-
-    Returns (doc_id, source, size, source_size, target, copies), one row per
-    row of ``docs``; extra columns are dropped. Documents without words are
-    taken once, as they cost nothing. Equal ids make ties, broken arbitrarily
-    between equal rows. Copies depend on the rows alone, so reruns agree. One
-    task rounds a source, over one row per distinct size and cell: there are
-    at most the root of twice its words distinct sizes.
+    """Add ``source_size``, ``target`` and ``copies`` to ``docs`` (doc_id, source, size).
+
+    One row per row of ``docs``; its other columns stay, and a column named
+    like an added one is replaced. ``copies`` is how often the mix takes the
+    document. Documents without words are taken once, as they cost nothing.
+    Equal ids make ties, broken arbitrarily between equal rows. Copies depend
+    on the rows alone, so reruns agree. One task rounds a source, over one row
+    per distinct size and cell: there are at most the root of twice its words
+    distinct sizes.
     """
     many = max(1, -(-docs.count() // ROWS_PER_CELL))
-    spread = F.pmod(F.xxhash64("doc_id"), F.lit(many)).alias("cell")
-    rows = docs.select("doc_id", "source", "size", spread)
-    cells = materialize(rows.groupBy("source", "size", "cell").agg(F.count(F.lit(1)).alias("n")))
+    rows = docs.select(*columns_beside(docs, "source_size", "target", "copies"),
+                       F.pmod(F.xxhash64("doc_id"), F.lit(many)).alias("__cell"))
+    cells = materialize(rows.groupBy("source", "size", F.col("__cell").alias("cell")).agg(F.count(F.lit(1)).alias("n")))
     totals = cells.groupBy("source").agg(F.sum(F.col("size") * F.col("n")).alias("source_size"), F.sum("n").alias("docs"))
     targets = materialize(source_targets(totals.select("source", "source_size"), weights, share).alias("t").join(
         totals.alias("d"), F.col("t.source").eqNullSafe(F.col("d.source"))).select(
@@ -127,15 +128,15 @@ def mix(docs: DataFrame, weights: list[float], share: float) -> DataFrame:
     rated = cells.alias("c").where("size > 0").join(F.broadcast(tilts.alias("t")), F.col("c.source").eqNullSafe(
         F.col("t.source"))).select("c.source", "size", "cell", "n", full.alias("rate"))
     rounded = rated.groupBy("source").applyInPandas(_round_copies, "source string, size long, cell long, n long, copies long")
-    order = Window.partitionBy("source", "size", "cell").orderBy(F.xxhash64("doc_id", F.lit(7)), "doc_id")
-    ranked = rows.withColumn("rank", F.row_number().over(order) - 1).alias("r")
-    same = (F.col("r.source").eqNullSafe(F.col("k.source")) & (F.col("r.size") == F.col("k.size"))
-            & (F.col("r.cell") == F.col("k.cell")))
-    base = F.floor(F.col("copies") / F.col("n")) + (F.col("rank") < F.col("copies") % F.col("n")).cast("long")
-    taken = ranked.join(rounded.alias("k"), same, "left").select(
-        "doc_id", "r.source", "r.size", F.coalesce(base, F.lit(1)).cast("long").alias("copies")).alias("x")
-    return taken.join(F.broadcast(targets.alias("t")), F.col("x.source").eqNullSafe(F.col("t.source"))).select(
-        "doc_id", "x.source", "size", "source_size", "target", "copies")
+    order = Window.partitionBy("source", "size", "__cell").orderBy(F.xxhash64("doc_id", F.lit(7)), "doc_id")
+    ranked = rows.withColumn("__rank", F.row_number().over(order) - 1)
+    drawn = rounded.toDF("__source", "__size", "__in", "__n", "__copies")
+    same = (F.col("source").eqNullSafe(F.col("__source")) & (F.col("size") == F.col("__size")) & (F.col("__cell") == F.col("__in")))
+    taken = F.floor(F.col("__copies") / F.col("__n")) + (F.col("__rank") < F.col("__copies") % F.col("__n")).cast("long")
+    aims = F.broadcast(targets.select(F.col("source").alias("__of"), "source_size", "target"))
+    return (ranked.join(drawn, same, "left").withColumn("copies", F.coalesce(taken, F.lit(1)).cast("long"))
+            .join(aims, F.col("source").eqNullSafe(F.col("__of")))
+            .select(*[F.col(f"`{c}`") for c in rows.columns if c != "__cell"], "source_size", "target", "copies"))
 
 
 ship_by_value(sys.modules[__name__])
