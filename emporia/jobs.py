@@ -8,18 +8,21 @@ marts write under ``warehouse_location(spark)``.
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emporia.operators import analysis as A
 from emporia.operators import anomaly as N
+from emporia.operators import behaviour as B
 from emporia.operators import checks as C
 from emporia.operators import explore as E
 from emporia.operators import forecast as FC
 from emporia.operators import listprice as LP
 from emporia.operators import measures as ME
 from emporia.operators import profile as PR
+from emporia.operators import reconcile as RC
 from emporia.plans import marts as M
 from emporia.plans.build import Warehouse
 from emporia.sources import raw as R
@@ -117,21 +120,29 @@ def build_executive_summary(spark, root):
     return _write_and_read(spark, M.executive_summary(fact), "executive_summary")
 
 
-def build_marts(spark, root):
-    """Rebuild all six marts, then run the data tests; one row per mart with its rows."""
+def _stored(spark: SparkSession, root: str) -> Warehouse:
+    """The warehouse with its fact written once; marts and reports read it back."""
     w = _w(spark, root)
-    SK.write_fact_clustered(w.sales_fact, _mart_dir(spark, "sales_fact"))
-    fact = SK.read_table(spark, _mart_dir(spark, "sales_fact"), M.FACT_COLUMNS)
-    marts = {
-        "sales_fact": fact,
+    w.store_fact(_mart_dir(spark, "sales_fact"))
+    return w
+
+
+def _stored_marts(spark, w: Warehouse) -> dict[str, DataFrame]:
+    return {
+        "sales_fact": w.sales_fact,
         "dim_customer": _write_and_read(spark, w.dim_customer(), "dim_customer"),
         "dim_product": _write_and_read(spark, w.dim_product, "dim_product"),
         "dim_store": _write_and_read(spark, w.dim_store, "dim_store"),
         "dim_date": _write_and_read(spark, w.dim_date(), "dim_date"),
-        "executive_summary": _write_and_read(spark, M.executive_summary(fact), "executive_summary"),
+        "executive_summary": _write_and_read(spark, w.executive_summary, "executive_summary"),
     }
-    tables = {**_staged_and_raw(w), **marts}
-    SK.write_table(C.run_checks(tables, C.warehouse_suite()), _mart_dir(spark, "data_tests"))
+
+
+def build_marts(spark, root):
+    """Rebuild all six marts, then run the data tests; one row per mart with its rows."""
+    w = _stored(spark, root)
+    marts = _stored_marts(spark, w)
+    SK.write_table(C.run_checks({**_staged_and_raw(w), **marts}, C.warehouse_suite()), _mart_dir(spark, "data_tests"))
     counts = [df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("mart"), "row_count")
               for name, df in marts.items()]
     out = counts[0]
@@ -150,11 +161,22 @@ def _staged_and_raw(w: Warehouse) -> dict[str, DataFrame]:
 
 
 def run_data_tests(spark, root):
+    """Write the marts, then test them and the tables they come from."""
+    w = _stored(spark, root)
+    return C.run_checks({**_staged_and_raw(w), **_stored_marts(spark, w)}, C.warehouse_suite())
+
+
+def quarantine_sales_lines(spark, root):
+    """Write the raw rows that the fact leaves out or can't fully describe, with the reason; return them read back."""
+    w = _w(spark, root)
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    return _write_and_read(spark, RC.quarantine_sales_lines(w.raw("order_lines"), w.lines_exact, w.stg_products_exact, w.stg_customers,
+                                                            w.stg_stores, w.hot_customers, parts), "quarantined_sales_lines")
+
+
+def revenue_bridge(spark, root):
     w = _w(spark, root)
-    tables = {**_staged_and_raw(w), "sales_fact": w.sales_fact, "dim_customer": w.dim_customer(),
-              "dim_product": w.dim_product, "dim_store": w.dim_store, "dim_date": w.dim_date(),
-              "executive_summary": w.executive_summary}
-    return C.run_checks(tables, C.warehouse_suite())
+    return RC.revenue_bridge(w.list_price_lines, w.stg_stores, w.sales_fact)
 
 
 # ---------------------------------------------------------------- snapshot and questions
@@ -196,13 +218,13 @@ def top_store_groups(spark, root):
 
 
 def business_snapshot(spark, root):
-    w = _w(spark, root)
+    w = _stored(spark, root)
     return A.business_snapshot(w.sales_fact, w.sales_lines, w.dim_customer(), w.dim_product, w.dim_store,
                                w.executive_summary)
 
 
 def business_questions(spark, root):
-    w = _w(spark, root)
+    w = _stored(spark, root)
     return A.business_questions(w.sales_fact, w.dim_customer(), w.dim_product, w.dim_store)
 
 
@@ -216,15 +238,18 @@ def sql_over_marts(spark, root, sql: str | None = None, args: dict | None = None
     Result column names are lower-cased. The default query lists revenue per
     category and channel.
     """
-    w = _w(spark, root)
-    views = {"stg_sales": w.stg_sales, "stg_customers": w.stg_customers, "stg_products": w.stg_products,
-             "stg_stores": w.stg_stores, "stg_exchange_rates": w.stg_exchange_rates,
-             "sales_fact": w.sales_fact, "dim_customer": w.dim_customer(), "dim_product": w.dim_product,
-             "dim_store": w.dim_store, "dim_date": w.dim_date(), "executive_summary": w.executive_summary}
-    for name, df in views.items():
-        df.createOrReplaceTempView(name)
     sql = sql or ("SELECT category, channel, ROUND(SUM(revenue_usd), 2) AS Revenue FROM sales_fact "
                   "WHERE order_year >= :first_year GROUP BY category, channel")
+    w = _w(spark, root)
+    if re.search(r"\b(dim_(customer|product|store)|executive_summary)\b", sql, re.IGNORECASE):
+        w.store_fact(_mart_dir(spark, "sales_fact"))
+    views = {"stg_sales": lambda: w.stg_sales, "stg_customers": lambda: w.stg_customers, "stg_products": lambda: w.stg_products,
+             "stg_stores": lambda: w.stg_stores, "stg_exchange_rates": lambda: w.stg_exchange_rates,
+             "sales_fact": lambda: w.sales_fact, "dim_customer": w.dim_customer, "dim_product": lambda: w.dim_product,
+             "dim_store": lambda: w.dim_store, "dim_date": w.dim_date, "executive_summary": lambda: w.executive_summary}
+    for name, build in views.items():
+        if re.search(rf"\b{name}\b", sql, re.IGNORECASE):  # only what the statement may read is built
+            build().createOrReplaceTempView(name)
     args = args if args is not None else {"first_year": 2016}
     out = spark.sql(sql, args=args)
     return out.toDF(*[c.lower() for c in out.columns])
@@ -453,6 +478,23 @@ def running_revenue(spark, root):
     return ME.running_revenue(_w(spark, root).sales_fact)
 
 
+def dashboard_matrices(spark, root):
+    return ME.dashboard_matrices(_w(spark, root).sales_fact)
+
+
+def build_dashboard_cube(spark, root):
+    """Write the dashboard's measures for every slicer setting; return them read back."""
+    return _write_and_read(spark, ME.dashboard_cube(_stored(spark, root).sales_fact), "dashboard_cube")
+
+
+def bought_together(spark, root):
+    return B.bought_together(_stored(spark, root).sales_fact)
+
+
+def cohort_retention(spark, root):
+    return B.cohort_retention(_stored(spark, root).sales_fact)
+
+
 # ---------------------------------------------------------------- forecasts
 
 FORECAST_BEFORE = dt.date(2021, 1, 1)
@@ -475,6 +517,13 @@ def forecast_accuracy(spark, root):
     return FC.forecast_accuracy(s, FC.forecast_revenue(s))
 
 
+BACKTEST_CUTOFFS = [dt.date(2019, 1, 1), dt.date(2019, 7, 1), dt.date(2020, 1, 1), dt.date(2020, 7, 1)]
+
+
+def forecast_backtest(spark, root):
+    return FC.forecast_backtest(revenue_series(spark, root), BACKTEST_CUTOFFS)
+
+
 def seasonal_profile(spark, root):
     return FC.seasonal_profile(revenue_series(spark, root))
 
@@ -531,12 +580,12 @@ def product_anomaly_scan(spark, root):
 
 def incremental_fact_upsert(spark, root):
     from emporia.streaming import fact_stream as FS
-    return FS.incremental_fact_upsert(spark, root).select(*STREAM_FACT_COLUMNS)
+    return FS.incremental_fact_upsert(spark, root)
 
 
 def streaming_sales_fact(spark, root):
     from emporia.streaming import fact_stream as FS
-    return FS.streaming_sales_fact(spark, root).select(*STREAM_FACT_COLUMNS)
+    return FS.streaming_sales_fact(spark, root)
 
 
 def streaming_executive_summary(spark, root):
@@ -544,7 +593,3 @@ def streaming_executive_summary(spark, root):
     return FS.streaming_executive_summary(spark, root).select(
         "month_start", "store_country", "category", "channel", "revenue_usd", "profit_usd", "total_orders",
         "total_units", "unique_customers")
-
-
-STREAM_FACT_COLUMNS = ["sale_key", "order_number", "line_item", "order_date", "customer_key", "store_key",
-                       "product_key", "quantity", "revenue_usd", "cost_usd", "profit_usd"]

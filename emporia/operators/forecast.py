@@ -180,6 +180,44 @@ def forecast_revenue(series: DataFrame, months_ahead: int = 6, shock_months=None
     return out if shocks else out.drop("shock_effect")
 
 
+BACKTEST_SCHEMA = ("cutoff date, level string, dimension string, month_start date, actual_revenue double, naive_revenue double, "
+                   "predicted_revenue double, lower_bound double, upper_bound double, in_interval boolean")
+
+
+def _test_group(months: int):
+    def test(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("ds")
+        cutoff = pdf["cutoff"].iloc[0]
+        known = {d: y for d, y in zip(pdf["ds"], pdf["y"]) if d < cutoff}
+        later = {d: y for d, y in zip(pdf["ds"], pdf["y"]) if d >= cutoff}
+        rows = []
+        if len(known) > 1 and later:
+            model = SeriesFit(list(known), np.array(list(known.values()), dtype=float), None)
+            last = max(known)
+            gap = (cutoff.year - last.year) * 12 + cutoff.month - last.month
+            ahead = _month_starts(last, gap + months - 1)  # always all of them, so that later months change no draw
+            guess = model.predict(ahead)
+            low, high = model.intervals(guess, np.arange(1, len(ahead) + 1))
+            for d, g, a, b in zip(ahead, guess.tolist(), low.tolist(), high.tolist()):
+                if d in later:
+                    rows.append((cutoff, pdf["level"].iloc[0], pdf["dimension"].iloc[0], d, later[d],
+                                 known.get(d.replace(year=d.year - 1)), g, a, b, a <= later[d] <= b))
+        return pd.DataFrame(rows, columns=[c.split()[0] for c in BACKTEST_SCHEMA.split(", ")])
+    return test
+
+
+def forecast_backtest(series: DataFrame, cutoffs: list[dt.date], months: int = 6) -> DataFrame:
+    """Forecast ``months`` months from each cut-off (the first of a month) with what was known before it.
+
+    Each row shows the actual revenue, the forecast with its interval, and the
+    revenue of the same month a year earlier.
+    """
+    ship_by_value(sys.modules[__name__])
+    rows = series.withColumn("cutoff", F.explode(F.array(*[F.lit(c) for c in cutoffs]))).where(
+        F.col("ds") < F.add_months("cutoff", months))
+    return rows.groupBy("cutoff", *SERIES_KEYS).applyInPandas(_test_group(months), BACKTEST_SCHEMA)
+
+
 def seasonal_profile(series: DataFrame) -> DataFrame:
     """The fitted multiplicative yearly effect of each calendar month, per series."""
     ship_by_value(sys.modules[__name__])

@@ -236,3 +236,47 @@ def running_revenue(fact: DataFrame, year: int | None = None, channel: str | Non
         out = out.where((F.col("month_start") >= F.make_date(F.lit(year), F.lit(1), F.lit(1)))
                         & (F.col("month_start") < F.make_date(F.lit(year + 1), F.lit(1), F.lit(1))))
     return out
+
+
+def dashboard_matrices(fact: DataFrame, year: int | None = None, country: str | None = None) -> DataFrame:
+    """Monthly revenue by category, store and store country, one row per cell.
+
+    The fact is summed once to month, category and store; the three matrices
+    come from that small result. Lines without an order month are left out.
+    """
+    kept = fact.where("order_month IS NOT NULL")
+    if year is not None:
+        kept = kept.where(F.col("order_year") == year)
+    if country is not None:
+        kept = kept.where(F.col("store_country") == country)
+    sums = kept.groupBy("order_month", "category", "store_key", "store_country").agg(_rev().alias("revenue"))
+    month = F.date_format("order_month", "yyyy-MM")
+    shapes = {"month_category": (month, F.col("category")), "store_month": (F.col("store_key").cast("string"), month),
+              "country_month": (F.col("store_country"), month)}
+    cells = F.explode(F.array(*[F.struct(F.lit(name).alias("matrix"), row.alias("row_item"), column.alias("column_item"))
+                                for name, (row, column) in shapes.items()])).alias("cell")
+    return sums.select(cells, "revenue").groupBy("cell").agg(F.round(F.sum("revenue"), 2).cast("double").alias("revenue")).select(
+        "cell.*", "revenue")
+
+
+def dashboard_cube(fact: DataFrame) -> DataFrame:
+    """The core measures for every setting of the slicers year, store country and category.
+
+    A slicer that is not filtered has its ``all_`` flag set. Sums roll up from
+    one small aggregate; orders and customers are counted exactly, each from
+    its own distinct keys.
+    """
+    slicers = {"order_year": "all_years", "store_country": "all_countries", "category": "all_categories"}
+    flags = [F.grouping(c).cast("boolean").alias(flag) for c, flag in slicers.items()]
+    sums = fact.groupBy(*slicers).agg(_rev().alias("r"), _rev("profit_usd").alias("p"), F.sum("quantity").alias("u"))
+    parts = [sums.cube(*slicers).agg(*flags, F.sum("r").alias("r"), F.sum("p").alias("p"), F.sum("u").alias("units"))]
+    for name, key in {"orders": "order_number", "customers": "customer_key"}.items():
+        parts.append(fact.select(*slicers, key).distinct().cube(*slicers).agg(*flags, F.countDistinct(key).alias(name)))
+    cells = parts[0].unionByName(parts[1], True).unionByName(parts[2], True).groupBy(*slicers, *slicers.values()).agg(
+        *[F.max(c).alias(c) for c in ("r", "p", "units", "orders", "customers")])
+    revenue, profit = F.col("r").cast("double"), F.col("p").cast("double")
+    return cells.select(
+        *slicers, *slicers.values(), revenue.alias("revenue"), profit.alias("gross_profit"),
+        F.try_divide(profit, revenue).alias("gross_margin_ratio"), "orders", "units", "customers",
+        F.try_divide(revenue, F.col("orders")).alias("avg_order_value"),
+        F.try_divide(revenue, F.col("customers")).alias("revenue_per_customer"))

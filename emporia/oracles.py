@@ -4,6 +4,7 @@ Each entry runs over the raw tables registered as views under their names.
 """
 
 from emporia.operators import analysis_sql as A
+from emporia.operators import behaviour_sql as B
 from emporia.operators import profile_sql as P
 from emporia.plans import warehouse_sql as W
 
@@ -24,4 +25,9 @@ ORACLES: dict[str, str] = {
     "inactive_customers": P.INACTIVE_CUSTOMERS_SQL,
     "value_counts": P.VALUE_COUNTS_SQL,
     "duplicate_rows": P.DUPLICATE_ROWS_SQL,
+    "bought_together": B.BOUGHT_TOGETHER_SQL,
+    "cohort_retention": B.COHORT_RETENTION_SQL,
+    "dashboard_matrices": B.DASHBOARD_MATRICES_SQL,
+    "build_dashboard_cube": B.DASHBOARD_CUBE_SQL,
+    "revenue_bridge": B.REVENUE_BRIDGE_SQL,
 }

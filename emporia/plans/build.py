@@ -11,11 +11,14 @@ import datetime as dt
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from emporia.functions import exprs as X
 from emporia.operators.joins import hot_keys
 from emporia.plans import lines as L
 from emporia.plans import marts as M
 from emporia.plans import staging as S
+from emporia.sources import sinks
 from emporia.sources.raw import read_raw
 
 
@@ -83,6 +86,14 @@ class Warehouse:
         return M.sales_fact(self.lines_exact, self.stg_customers, self.stg_stores,
                             self.hot_customers, parts)
 
+    def store_fact(self, location: str) -> DataFrame:
+        """Write the fact to ``location``; it and all that builds on it read the stored rows from then on."""
+        sinks.write_fact_clustered(self.sales_fact, location)
+        self.sales_fact = sinks.read_table(self.spark, location, M.FACT_COLUMNS)
+        exact = {"_rev": "revenue_usd", "_cost": "cost_usd", "_profit": "profit_usd"}
+        self.lines_exact = self.sales_fact.select(*L.SALES_LINE_COLUMNS, *[F.col(c).cast(X.CENTS).alias(k) for k, c in exact.items()])
+        return self.sales_fact
+
     def dim_customer(self, best_high: bool = False) -> DataFrame:
         return M.dim_customer(self.stg_customers, self.lines_exact, self.as_of, best_high)
 

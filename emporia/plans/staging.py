@@ -20,6 +20,12 @@ def _as_of(as_of) -> F.Column:
     return F.lit(as_of or DEFAULT_AS_OF).cast("date")
 
 
+#: What names a sales line, and what decides between its copies: the newest load wins, then the greater text.
+LINE_KEYS = ["order_number", "line_item"]
+NEWEST_BY = ["loaded_at", "quantity"]
+LINE_FIELDS = ["order_date", "delivery_date", "customer_key", "store_key", "product_key", "currency_code"]
+
+
 def latest_copy(df: DataFrame, keys: list[str], order: list[str], payload: list[str]) -> DataFrame:
     """Keep one row per key: the one that is greatest by ``order``, then payload.
 
@@ -41,13 +47,7 @@ def stage_sales(raw: DataFrame) -> DataFrame:
     last; exact repeats collapse to one.
     """
     base = raw.where(F.col("order_number").isNotNull() & F.col("line_item").isNotNull())
-    newest = latest_copy(
-        base,
-        keys=["order_number", "line_item"],
-        order=["loaded_at", "quantity"],
-        payload=["order_date", "delivery_date", "customer_key", "store_key",
-                 "product_key", "currency_code"],
-    )
+    newest = latest_copy(base, LINE_KEYS, NEWEST_BY, LINE_FIELDS)
     return newest.select(
         "order_number",
         "line_item",

@@ -2,7 +2,9 @@
 
 Encoding: the raw lines are checked for invalid UTF-8 byte sequences in one
 distributed pass; files that are not valid UTF-8 are read as ISO-8859-1,
-which decodes any byte. Delimiter: the most frequent of comma, semicolon, tab
+which decodes any byte. Quoted text may hold delimiters, doubled quotes and
+line breaks, so a file is parsed as a whole: split large tables into several
+files. Delimiter: the most frequent of comma, semicolon, tab
 and pipe over all lines. Malformed lines are reported: lines with more
 fields than the header are skipped, shorter lines are kept with NULLs.
 """
@@ -39,6 +41,7 @@ def read_csv_auto(spark: SparkSession, path: str, schema: T.StructType | None =
     header = spark.read.option("encoding", enc).option("sep", sep).option("header", True).csv(path).columns
     fields = [T.StructField(c, T.StringType()) for c in header] + [T.StructField("_corrupt_record", T.StringType())]
     raw = (spark.read.option("encoding", enc).option("sep", sep).option("header", True).option("mode", "PERMISSIVE")
+           .option("multiLine", True).option("escape", '"')
            .option("columnNameOfCorruptRecord", "_corrupt_record").schema(T.StructType(fields)).csv(path))
     raw = raw.withColumn("_fields", F.size(F.split(F.regexp_replace("_corrupt_record", '"[^"]*"', ""),
                                                    "\\t" if sep == "\t" else ("\\|" if sep == "|" else sep))))
@@ -55,21 +58,23 @@ def read_csv_auto(spark: SparkSession, path: str, schema: T.StructType | None =
     return good, bad
 
 
+def numeric_columns(df: DataFrame) -> list[str]:
+    """The text columns of ``df`` whose values are all plain numbers; blank ones don't count, but one value must be there."""
+    def share(c: str) -> list[F.Column]:
+        value = F.trim(F.col(f"`{c}`"))
+        return [F.count_if(value != ""), F.count_if((value != "") & value.rlike(r"^[+-]?[0-9]+(\.[0-9]+)?$"))]
+    found = df.agg(*[x for c in df.columns for x in share(c)]).first()
+    return [c for i, c in enumerate(df.columns) if found[2 * i] and found[2 * i] == found[2 * i + 1]]
+
+
 def csv_load_report(spark: SparkSession, files: dict[str, str]) -> DataFrame:
-    """One row per file: table, file, rows loaded, columns, encoding, delimiter, malformed lines."""
-    parts = []
+    """One row per table: how its CSV file or folder was read, what was loaded and what was skipped."""
+    rows = []
     for table, path in files.items():
-        enc = detect_encoding(spark, path)
-        sep = detect_delimiter(spark, path, enc)
+        encoding = detect_encoding(spark, path)
         good, bad = read_csv_auto(spark, path)
-        g = good.agg(F.count(F.lit(1)).alias("rows"))
-        b = bad.agg(F.count(F.lit(1)).alias("malformed_lines"))
-        # both sides are single-row counts
-        parts.append(g.crossJoin(b).select(
-            F.lit(table).alias("table_name"), F.lit(path).alias("file"), "rows",
-            F.lit(len(good.columns)).alias("columns"), F.lit(enc).alias("encoding"),
-            F.lit(sep).alias("delimiter"), "malformed_lines"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        size = spark.read.format("binaryFile").load(path).agg(F.sum("length")).first()[0]
+        rows.append((table, {"UTF-8": "utf-8"}.get(encoding, "latin-1"), detect_delimiter(spark, path, encoding), good.count(),
+                     len(good.columns), bad.count(), ",".join(numeric_columns(good)), size))
+    return spark.createDataFrame(rows, "table_name string, encoding string, delimiter string, row_count long, column_count int, "
+                                       "skipped_lines long, numeric_columns string, file_bytes long")

@@ -65,12 +65,13 @@ def read_table(spark: SparkSession, table_path: str, columns: list[str] | None =
 def write_fact_clustered(fact: DataFrame, table_path: str) -> str:
     """Store the fact clustered by order date and category, one folder per order year.
 
-    Range partitioning on (order_date, category) with sorted partitions keeps
+    The order number is the last range key, so a busy day is split over
+    tasks. Range partitioning with sorted partitions keeps
     each file's date and category ranges tight, so Parquet min/max statistics
     prune row groups for date and category filters; the year folders prune
     whole directories.
     """
-    laid = fact.repartitionByRange("order_date", "category").sortWithinPartitions("order_date", "category")
+    laid = fact.repartitionByRange("order_date", "category", "order_number").sortWithinPartitions("order_date", "category")
     return write_table(laid, table_path, partition_by=["order_year"])
 
 
