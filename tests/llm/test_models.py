@@ -46,6 +46,18 @@ def test_rare_words_are_counted_where_they_meet(spark, monkeypatch):
     assert split == pytest.approx(whole)
 
 
+def test_pairs_of_rare_words_have_their_own_estimate(spark, monkeypatch):
+    r = random.Random(3)
+    names = [" ".join(f"w{r.randrange(150)}" for _ in range(4)) for _ in range(60)]
+    docs = spark.createDataFrame([(i, f"{prose(i, 20)} {r.choice(names)} {prose(-i, 9)} {r.choice(names)}", i % 5 > 0) for i in range(300)],
+                                 "doc_id long, text string, train boolean")
+    whole = {r.doc_id: (r.n_known, r.base_score, r.score) for r in ngram_model.score_texts(docs).collect()}
+    monkeypatch.setattr(ngram_model, "FREQUENT", 100)
+    monkeypatch.setattr(ngram_model, "ROWS_PER_PART", 2_000)
+    split = {r.doc_id: (r.n_known, r.base_score, r.score) for r in ngram_model.score_texts(docs).collect()}
+    assert all(split[i] == pytest.approx(whole[i]) for i in whole)
+
+
 def test_quality_rules_find_shouting(spark, odd_docs, no_docs):
     rows = [(i, prose(i) if i % 3 else prose(i).upper().replace(" ", "!! "), int(i % 3 > 0)) for i in range(240)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, quality int")
