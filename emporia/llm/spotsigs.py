@@ -1,9 +1,10 @@
 """Document fingerprints from spot signatures.
 
 A signature is the chain of content words that follows a common word. Common
-words are spread over running text but rare in menus and tables, so the set of
-a document's signatures is a fingerprint of its prose. Everything runs on
-built-in DataFrame functions.
+words are spread over running text but rare in menus and tables, so prose has
+the most signatures. Where no common word is near, as in tables, code and
+other languages, chains start at words chosen by their hash, so every part of
+a text counts. Everything runs on built-in DataFrame functions.
 """
 
 from __future__ import annotations
@@ -25,6 +26,8 @@ ANCHORS = [
     "con", "del", "el", "los", "las", "para", "por", "se", "su", "y",
 ]
 CHAIN = 3
+#: Marks that may enclose or follow a common word.
+MARKS = ".,;:!?\"'()[]{}<>*_`-\u2013\u2014\u2026\u00ab\u00bb\u2018\u2019\u201c\u201d\u201e"
 #: Documents put in order by one task.
 ROWS_PER_RUN = 4_096
 MOST_RANGES = 256
@@ -34,23 +37,30 @@ def signatures(text: Column, chain: int = CHAIN) -> Column:
     """The sorted set of hashed signatures of a whole text.
 
     The start of the text counts as an anchor, so any text with a content
-    word has a signature; at its end chains are shorter. Texts of anchors only
-    have their whole sequence as the one signature; without words (or null)
-    the set is empty.
+    word has a signature; at its end chains are shorter. Content words that no
+    anchor's chain reaches start one themselves where their hash is the least
+    among the two words on either side. Texts of anchors only have their whole
+    sequence as the one signature; without words (or null) the set is empty.
     """
     words = F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(SPACED_WORD), F.lit(0))
 
     def spots(w: Column) -> Column:
-        at = F.filter(F.transform(w, lambda x, i: F.when(~x.isin(ANCHORS), i)), lambda i: i.isNotNull())
+        at = F.filter(F.transform(w, lambda x, i: F.when(~F.btrim(x, F.lit(MARKS)).isin(ANCHORS), i)), lambda i: i.isNotNull())
 
         def chains(c: Column) -> Column:
+            def least(i: Column) -> Column:
+                near = [F.when(F.get(w, i + n).isNotNull(), F.xxhash64(F.get(w, i + n))) for n in (-2, -1, 1, 2)]
+                return F.xxhash64(F.get(w, i)) <= F.least(*near)
+
             def spot(i: Column, k: Column) -> Column:
                 before = F.coalesce(F.when(k > 0, F.get(c, k - 1)), F.lit(-1))
+                out_of_reach = F.when(k >= chain, i - F.get(c, k - chain) == chain).otherwise(False)
                 follow = [F.get(w, F.get(c, k + n)) for n in range(1, chain)]
-                return F.when((k == 0) | (i - before > 1), F.xxhash64(F.when(i > 0, F.get(w, i - 1)), F.get(w, i), *follow))
-            return F.filter(F.transform(c, spot), lambda h: h.isNotNull())
-        found = let(at, chains)
-        return F.when((F.size(w) > 0) & F.forall(w, lambda x: x.isin(ANCHORS)), F.array(F.xxhash64(w))).otherwise(found)
+                return F.when((k == 0) | (i - before > 1) | (out_of_reach & least(i)),
+                              F.xxhash64(F.when(i > 0, F.get(w, i - 1)), F.get(w, i), *follow))
+            found = F.filter(F.transform(c, spot), lambda h: h.isNotNull())
+            return F.when((F.size(w) > 0) & (F.size(c) == 0), F.array(F.xxhash64(w))).otherwise(found)
+        return let(at, chains)
     return F.sort_array(F.array_distinct(let(words, spots)))
 
 

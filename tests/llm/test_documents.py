@@ -115,6 +115,19 @@ def test_signatures_and_the_next_row(spark, odd_docs, no_docs, monkeypatch):
     assert near[0] == 1 and 0.9 < near[1] < 1 and near[2] < 0.1 and near[3:] == [1, 0]
 
 
+def test_texts_without_common_words_have_signatures_all_over(spark):
+    r = random.Random(5)
+    a, b = ([f"x{r.randrange(10_000)}" for _ in range(300)] for _ in range(2))
+    pairs = [(a, a[:3] + b), (a, ["other", *a[1:]]), (a, a[:150] + b[150:]), (["0"] * 9, ["0"] * 3 + ["1"] * 6)]
+    docs = spark.createDataFrame([(" ".join(x), " ".join(y)) for x, y in pairs], "a string, b string")
+    sets = docs.select(spotsigs.signatures(F.col("a")).alias("a"), spotsigs.signatures(F.col("b")).alias("b"))
+    same_start, same_rest, half, digits = (x[0] for x in sets.select(spotsigs.likeness(F.col("a"), F.col("b"))).collect())
+    assert same_start < 0.1 and same_rest > 0.9 and 0.2 < half < 0.5 and digits < 1
+    assert len(sets.first().a) > 40
+    marked = spark.createDataFrame([("stone (the) river market",), ("stone the, river market",)], "t string")
+    assert [len(x[0]) for x in marked.select(spotsigs.signatures(F.col("t"))).collect()] == [2, 2]
+
+
 def test_notices_are_found_with_gaps(odd_docs, no_docs, spark):
     docs = spark.createDataFrame([(1, "é. Released under the MIT License. x"), (2, "This work is now licensed under the GNU General "
                                   "Public License, version 3"), (3, "a license to print")], "doc_id long, text string")
