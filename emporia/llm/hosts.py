@@ -19,6 +19,30 @@ from emporia.session import materialize
 
 #: Strength of a prior, in pages, where the outcomes can't tell it.
 WEAKEST, STRONGEST = 1.0, 10_000.0
+#: Labels under which a country registers names, by country.
+SECOND_LEVELS = {
+    "ar": "com edu gob gov int mil net org tur", "at": "ac co gv or", "au": "asn com edu gov id net org",
+    "bd": "ac com edu gov net org", "br": "art blog com edu eco gov ind inf jus leg mil net org tv", "cn": "ac com edu gov net org",
+    "co": "com edu gov net nom org", "cr": "ac co ed fi go or", "cy": "ac com gov net org", "eg": "com edu gov net org",
+    "es": "com edu gob nom org", "fr": "asso com gouv nom prd", "gh": "com edu gov org", "gr": "com edu gov net org",
+    "hk": "com edu gov idv net org", "hu": "co info org", "id": "ac co desa go mil my net or sch web",
+    "il": "ac co gov k12 muni net org", "in": "ac co edu firm gen gov ind net nic org res", "it": "edu gov",
+    "jp": "ac ad co ed go gr lg ne or", "ke": "ac co go ne or sc", "kr": "ac co go hs kg ne or pe re sc",
+    "lk": "ac com edu gov net org", "ma": "ac co gov net org", "mx": "com edu gob net org", "my": "com edu gov mil name net org",
+    "ng": "com edu gov net org", "np": "com edu gov net org", "nz": "ac co geek gen govt iwi kiwi maori net org school",
+    "pe": "com edu gob net nom org", "ph": "com edu gov net org", "pk": "com edu gov net org", "pl": "com edu gov info net org waw",
+    "pt": "com edu gov org", "ro": "com info org", "rs": "ac co edu gov in org", "sa": "com edu gov med net org sch",
+    "sg": "com edu gov net org per", "th": "ac co go in mi net or", "tr": "av bel biz com dr edu gen gov k12 name net org web",
+    "tw": "club com edu gov idv net org", "tz": "ac co go ne or", "ua": "com edu gov in kiev kyiv lviv net odesa org",
+    "ug": "ac co go ne or", "uk": "ac co gov ltd me net nhs org plc police sch", "uy": "com edu gub net org",
+    "ve": "co com edu gob net org web", "vn": "ac com edu gov net org", "za": "ac co edu gov law net nom org school web",
+    "zm": "ac co com edu gov net org", "zw": "ac co gov org",
+}
+#: Suffixes of several labels under which anyone may have a site.
+SUFFIXES = sorted({f"{x}.{country}" for country, own in SECOND_LEVELS.items() for x in own.split()} | {
+    "appspot.com", "azurewebsites.net", "blogspot.com", "cloudfront.net", "firebaseapp.com", "fly.dev", "github.io", "gitlab.io",
+    "herokuapp.com", "neocities.org", "netlify.app", "onrender.com", "pages.dev", "readthedocs.io", "s3.amazonaws.com",
+    "vercel.app", "web.app", "wordpress.com", "workers.dev", "blogspot.co.uk", "blogspot.com.au", "blogspot.com.br"})
 
 
 def url_parts(url: Column) -> tuple[Column, Column]:
@@ -29,6 +53,13 @@ def url_parts(url: Column) -> tuple[Column, Column]:
     return host, F.regexp_extract(whole, pattern, 2)
 
 
+def suffix_labels(host: Column) -> Column:
+    """How many labels of ``host`` are its public suffix: the longest one listed, else the last label."""
+    most = max(s.count(".") for s in SUFFIXES) + 1
+    listed = [F.when(F.substring_index(host, ".", -n).isin([s for s in SUFFIXES if s.count(".") == n - 1]), n) for n in range(most, 1, -1)]
+    return F.coalesce(*listed, F.lit(1))
+
+
 def match_rule(host: Column, path: Column, rules: dict[str, str]) -> Column:
     """(rule, verdict) of the longest fitting rule, or null.
 
@@ -68,13 +99,17 @@ def host_reputation(pages: DataFrame) -> DataFrame:
 
     ``bad`` is 1 or 0 for labelled pages and null for others. ``mean`` is the
     posterior share of bad pages, ``low`` its bound two deviations below.
-    Suffix and registered domain are the last one and two labels of the host.
+    The suffix is the host's public suffix, like ``com`` or ``co.uk``, and the
+    registered domain has one label more.
     Without any label every share is one half, and no bound is high.
     """
-    parts = F.split("host", r"\.")
+    def last(more: int) -> Column:
+        return F.array_join(F.slice("parts", F.greatest(F.lit(1), F.size("parts") + 1 - more - F.col("labels")), F.size("parts")), ".")
+
     hosts = materialize(pages.groupBy("host").agg(F.count("bad").alias("n"), F.coalesce(F.sum("bad"), F.lit(0)).alias("bad"))
-                        .withColumn("domain", F.array_join(F.slice(parts, F.greatest(F.lit(1), F.size(parts) - 1), F.lit(2)), "."))
-                        .withColumn("suffix", F.element_at(parts, -1)).withColumn("top", F.lit(0)))
+                        .withColumn("parts", F.split("host", r"\.")).withColumn("labels", suffix_labels(F.col("host")))
+                        .withColumn("domain", last(1)).withColumn("suffix", last(0)).withColumn("top", F.lit(0))
+                        .drop("parts", "labels"))
     domains = hosts.groupBy("domain", "suffix", "top").agg(F.sum("n").alias("n"), F.sum("bad").alias("bad"))
     suffixes = domains.groupBy("suffix", "top").agg(F.sum("n").alias("n"), F.sum("bad").alias("bad"))
     whole = suffixes.groupBy("top").agg(((F.sum("bad") + 1) / (F.sum("n") + 2)).alias("mean"))

@@ -81,6 +81,15 @@ def test_hosts_are_shrunk_towards_their_domain(spark):
     assert hosts.filter_urls(pages.limit(0), pages.limit(0).withColumn("bad", F.lit(1)), rules).count() == 0
 
 
+def test_sites_under_long_suffixes_are_judged_apart(spark):
+    seen = [(f"http://h{i % 9}.{site}/{i}", int("bad" in site)) for site in ("bad.co.uk", "fine.co.uk", "good.co.uk", "bad.github.io",
+                                                                            "fine.github.io", "good.github.io") for i in range(300)]
+    hosts_asked = ["blog.bad.co.uk", "blog.fine.co.uk", "new.bad.github.io", "new.good.github.io", "co.uk"]
+    pages = spark.createDataFrame([(h, f"http://{h}/1") for h in hosts_asked], "page_id string, url string")
+    got = {r.page_id: r.verdict for r in hosts.filter_urls(pages, spark.createDataFrame(seen, "url string, bad int"), {"none/": "block"}).collect()}
+    assert [got[h] for h in hosts_asked] == ["block", "allow", "block", "allow", "allow"]
+
+
 def test_mix_meets_targets_and_reruns_agree(spark, odd_docs, no_docs):
     r = random.Random(6)
     rows = [(i, None if i % 11 == 0 else "abcde"[min(4, i % 7)], int(r.paretovariate(1) * 20)) for i in range(900)]
