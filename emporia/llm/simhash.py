@@ -23,7 +23,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from emporia.llm.components import connected_components
-from emporia.llm.text import row_key
 from emporia.operators.joins import bounded_broadcast, hot_keys, salted_left_join
 from emporia.session import materialize, ship_by_value
 
@@ -189,28 +188,37 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, max_bits: int = 3)
     other. Repeated rows stay repeated; other columns are ignored; an empty
     table gives an empty result.
     """
+    return _grouped(docs, shingle_words, max_bits).drop("root")
+
+
+def _grouped(docs: DataFrame, shingle_words: int, max_bits: int, *beside: str) -> DataFrame:
+    """The rows of ``near_duplicates`` with ``root``, one fingerprint for each group, and the columns ``beside``."""
     marked = materialize(docs.select("doc_id", F.xxhash64("text").alias("text_key"),
-                                     fingerprint(F.col("text"), shingle_words).alias("fp")))
+                                     fingerprint(F.col("text"), shingle_words).alias("fp"), *beside))
     prints = materialize(marked.groupBy("fp").agg(F.min("doc_id").alias("least_id")))
     roots = connected_components(similar_fingerprints(prints, max_bits))
     grouped = (prints.join(roots.withColumnRenamed("node", "fp"), "fp", "left")
                .withColumn("root", F.coalesce("root", "fp")))
     least = grouped.groupBy("root").agg(F.min("least_id").alias("component_id"))
-    by_print = grouped.join(least, "root").select("fp", "component_id")
+    by_print = grouped.join(least, "root").select("fp", "component_id", "root")
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return salted_left_join(marked, by_print, "fp", hot_keys(marked, "fp"), partitions)
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, max_bits: int = 3) -> DataFrame:
-    """``docs`` with one document of each near-duplicate group: the one with the least doc_id.
+    """``docs`` with one row of each near-duplicate group: the one with the least doc_id, null last.
 
-    Exact repeats of the kept row, with the same doc_id and text, count as that document and stay.
+    Of rows with the same id one stays, whichever was numbered first.
     """
-    groups = near_duplicates(docs, shingle_words, max_bits)
-    others = materialize(groups.where(~F.col("doc_id").eqNullSafe(F.col("component_id")))
-                         .select(row_key(F.col("doc_id"), F.col("text_key")).alias("_row")).distinct())
-    own = row_key(F.col("doc_id"), F.xxhash64("text"))
-    return docs.join(bounded_broadcast(others, 1_000_000), own == others["_row"], "left_anti")
+    numbered = materialize(docs.withColumn("__row", F.monotonically_increasing_id()))
+    rows = materialize(_grouped(numbered, shingle_words, max_bits, "__row").select("root", "doc_id", "__row"))
+    firsts = (rows.groupBy("root").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct(
+        F.col("doc_id").isNull().alias("unnamed"), "doc_id", "__row")).alias("first"))
+              .where("n > 1").select("root", F.col("first.__row").alias("__first")))
+    partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    others = materialize(salted_left_join(rows, firsts, "root", hot_keys(rows, "root"), partitions)
+                         .where("__row <> __first").select(F.col("__row").alias("__other")))
+    return numbered.join(bounded_broadcast(others, 1_000_000), F.col("__row") == F.col("__other"), "left_anti").drop("__row")
 
 
 ship_by_value(sys.modules[__name__])

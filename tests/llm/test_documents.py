@@ -63,6 +63,14 @@ def test_near_duplicates_of_odd_rows(odd_docs, no_docs):
     assert simhash.near_duplicates(no_docs, 3, 2).count() == 0
 
 
+def test_one_row_stays_of_each_group_whatever_its_ids(spark):
+    a, b, c, d = (prose(i, 80) for i in range(20, 24))
+    rows = [(1, a), (1, a), (2, a), (3, b), (3, b.upper()), (None, c), (None, c), (None, d), (3, d)]
+    docs = spark.createDataFrame([*rows, (None, prose(24, 80))], "doc_id long, text string")
+    kept = simhash.drop_near_duplicates(docs.repartition(3), 3, 2).collect()
+    assert sorted((r.doc_id or 0, r.text.lower()) for r in kept) == sorted([(1, a), (3, b), (0, c), (3, d), (0, prose(24, 80))])
+
+
 def test_passages_are_found_and_cut(spark, odd_docs, no_docs):
     item = "alpha beta gamma delta epsilon zeta eta theta iota kappa lambda"
     bench = spark.createDataFrame([(1, item), (2, "Short ONE!"), (3, None), (4, "..."), (5, item)], "item_id int, text string")
