@@ -15,16 +15,11 @@ from emporia.llm.queries import MAX_BITS, MIX_SHARE, SHINGLE_WORDS, SOURCE_WEIGH
 from emporia.llm.text import columns_beside
 from emporia.session import scratch_path
 
-#: A text whose best language is less likely than this is in none of them. Short or mixed texts are often uncertain
-#: between two languages, so the bound lies well below one half.
-LEAST_LANGUAGE_SCORE = 0.3
-
 
 def keep_known_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop texts without letters and those that fit none of the corpus's languages."""
-    found = language.identify(docs, language.train(docs))
-    known = (F.col("lang_pred") != language.UNKNOWN) & (F.col("score") >= LEAST_LANGUAGE_SCORE)
-    return found.where(known).select(*docs.columns)
+    """Drop texts without letters and those not spelled like any of the corpus's languages."""
+    found = language.identify(docs, language.train(docs), language.learn_spelling(docs))
+    return found.where(F.col("lang_pred") != language.UNKNOWN).select(*docs.columns)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -5,6 +5,10 @@ TF-IDF. Document frequencies are counted over all training texts; weights are
 learned on a bounded sample by the follow-the-regularised-leader rule with
 elastic-net penalties, and a temperature fitted on held-back texts turns
 scores into calibrated probabilities.
+
+Probabilities only compare the known languages. Whether a text is in any of
+them is told by its spelling: the share of its letter sequences that are
+unusual in the language it seems to be in.
 """
 
 from __future__ import annotations
@@ -28,6 +32,10 @@ N_GRAMS = 3
 #: Longest stretch of text whose n-grams are hashed at a time.
 CHARS_AT_ONCE = 1_000_000
 UNKNOWN = "und"
+#: Letters in a sequence, and bits of its hash. A sequence is usual in a language if one in ``USUAL`` texts has it.
+SEQUENCE, SEQUENCE_BITS, USUAL = 4, 20, 200
+#: Unusual sequences that any text is allowed, so that a name doesn't decide about a short one.
+ALLOWED = 10
 
 
 def ngram_counts(text: str) -> tuple[np.ndarray, np.ndarray]:
@@ -106,6 +114,14 @@ def fit_temperature(scores: np.ndarray, labels: np.ndarray) -> float:
     return float(grid[int(np.argmin(loss))])
 
 
+def _draw(usable: DataFrame, rows: dict[str, int], texts_per_language: int) -> DataFrame:
+    """About so many texts of each language, chosen by a hash of the id and text, with their place ``_at``."""
+    share = F.create_map(*[x for lang in sorted(rows) for x in (F.lit(lang), F.lit(
+        int(min(1.0, texts_per_language / rows[lang]) * 1_000_000)))])
+    return usable.withColumn("_at", F.pmod(F.xxhash64("doc_id", "text"), F.lit(1_000_000))).where(
+        F.col("_at") < share[F.col("lang")])
+
+
 def train(docs: DataFrame, texts_per_language: int = 1000) -> LanguageModel | None:
     """Learn from ``docs`` (doc_id, text, lang); rows without a language or letters teach nothing.
 
@@ -135,10 +151,7 @@ def train(docs: DataFrame, texts_per_language: int = 1000) -> LanguageModel | No
     idf = np.full(1 << FEATURE_BITS, np.log1p(total))
     idf[found.feature] = np.log((1 + total) / (1 + found.docs)) + 0.1
     languages = sorted(rows)
-    share = F.create_map(*[x for lang in languages for x in (F.lit(lang), F.lit(
-        int(min(1.0, texts_per_language / rows[lang]) * 1_000_000)))])
-    drawn = usable.withColumn("_at", F.pmod(F.xxhash64("doc_id", "text"), F.lit(1_000_000))).where(
-        F.col("_at") < share[F.col("lang")])
+    drawn = _draw(usable, rows, texts_per_language)
 
     def vectors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -157,29 +170,85 @@ def train(docs: DataFrame, texts_per_language: int = 1000) -> LanguageModel | No
     return LanguageModel(languages, idf, weights, fit_temperature(scores, y[held]))
 
 
-def identify(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
+def letter_sequences(text: str) -> Iterator[np.ndarray]:
+    """Hashed sequences of letters of the lower-cased text, part by part; digits and ASCII punctuation are read as one blank."""
+    for at in range(0, len(text), CHARS_AT_ONCE):
+        part = f" {text[at:at + CHARS_AT_ONCE].lower()} "
+        chars = np.frombuffer(part.encode("utf-32-le", "surrogatepass"), np.uint32).copy()
+        chars[(chars < 128) & ((chars < 97) | (chars > 122))] = 32
+        chars = chars[np.append(True, (chars[1:] != 32) | (chars[:-1] != 32))]
+        size = max(0, len(chars) - SEQUENCE + 1)
+        gram = chars[:size].copy()
+        for n in range(1, SEQUENCE):
+            gram = gram * np.uint32(0x01000193) + chars[n:size + n]
+        yield (gram * np.uint32(0x9E3779B1)) >> np.uint32(32 - SEQUENCE_BITS)
+
+
+def unusual_share(text: str, usual: np.ndarray) -> float:
+    """Share of the text's letter sequences that are not ``usual``, ``ALLOWED`` usual ones added."""
+    size, known = ALLOWED, ALLOWED
+    for gram in letter_sequences(text):
+        size += len(gram)
+        known += int(usual[gram].sum())
+    return 1 - known / size
+
+
+def learn_spelling(docs: DataFrame, texts_per_language: int = 1000) -> dict[str, tuple[bytes, float]]:
+    """For each language of ``docs`` (doc_id, text, lang) its usual letter sequences, and the most unusual share of its texts.
+
+    A fifth of the texts drawn is held back. The bound lies halfway between
+    the share that 99 in 100 of those stay below and a text of unusual
+    sequences only, so short and mixed texts pass. A language with too few
+    texts to hold any back has no bound.
+    """
+    usable = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).select("doc_id", "text", "lang")
+    rows = {r.lang: r["count"] for r in usable.groupBy("lang").count().collect()}
+    if not rows:
+        return {}
+
+    def learn(texts: pd.DataFrame) -> pd.DataFrame:
+        texts = texts.sort_values(["_at", "text"], ignore_index=True)
+        held = texts.index % 5 == 4
+        seen = np.zeros(1 << SEQUENCE_BITS, np.int64)
+        for text in texts["text"][~held]:
+            seen[np.unique(np.concatenate(list(letter_sequences(text))))] += 1
+        usual = seen >= max(1.0, (~held).sum() / USUAL)
+        shares = [unusual_share(t, usual) for t in texts["text"][held]]
+        most = (1 + np.quantile(shares, 0.99)) / 2 if shares else 1.0
+        return pd.DataFrame({"lang": texts["lang"][:1], "usual": [np.packbits(usual).tobytes()], "most": [most]})
+
+    found = _draw(usable, rows, texts_per_language).groupBy("lang").applyInPandas(learn, "lang string, usual binary, most double")
+    return {r.lang: (bytes(r.usual), r.most) for r in found.collect()}  # one row per language
+
+
+def identify(docs: DataFrame, model: LanguageModel | None, spelling: dict[str, tuple[bytes, float]] | None = None) -> DataFrame:
     """``docs`` with ``lang_pred`` and ``score``, the calibrated probability of that language.
 
     A text that is null or has no letter is ``und`` with score 0, as is every
-    text if there is no model. Equal scores go to the first language by name.
+    text if there is no model, and with ``spelling`` every text whose letter
+    sequences are too unusual for its best language. Equal scores go to the
+    first language by name.
     Only the text is looked at.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model and vars(model))
+    shared = docs.sparkSession.sparkContext.broadcast((model and vars(model), spelling or {}))
 
     @F.arrow_udf("struct<lang:string,score:double>")
     def predict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        known = shared.value and LanguageModel(**shared.value)
+        own, spelling = shared.value
+        known = own and LanguageModel(**own)
+        spelled = {k: (np.unpackbits(np.frombuffer(usual, np.uint8)).view(bool), most) for k, (usual, most) in spelling.items()}
         for batch in batches:
             langs, scores = [], []
             for text in batch.to_pylist():
-                if known is None or not has_letter(text):
-                    langs.append(UNKNOWN)
-                    scores.append(0.0)
-                else:
+                lang, score = UNKNOWN, 0.0
+                if known is not None and has_letter(text):
                     p = _softmax(known.scores(text) / known.temperature)
                     best = int(p.argmax())
-                    langs.append(known.languages[best])
-                    scores.append(float(p[best]))
+                    usual, most = spelled.get(known.languages[best], (None, 1.0))
+                    if usual is None or unusual_share(text, usual) <= most:
+                        lang, score = known.languages[best], float(p[best])
+                langs.append(lang)
+                scores.append(score)
             yield pa.StructArray.from_arrays([pa.array(langs, pa.string()), pa.array(scores, pa.float64())], ["lang", "score"])
 
     found = docs.select(*columns_beside(docs, "lang_pred", "score"), predict(F.col("text")).alias("__found"))

@@ -1,5 +1,8 @@
 """The corpus pipeline on made-up documents: every stage alone and all in a row."""
 
+import random
+import string
+
 import corpus_pipeline as pipeline
 import pytest
 from pyspark.sql import functions as F
@@ -32,6 +35,22 @@ def test_decisions_of_all_stages_take_effect(spark, corpus):
     assert {r["copy"] for r in rows} <= {1, 2}
 
 
+def test_texts_in_no_known_language_go(spark, corpus):
+    # made-up languages of a few syllables each, and random letters
+    parts = {"aa": ["ka", "ro", "mi", "tu", "len"], "bb": ["sch", "ung", "eit", "ver", "ol"], "cc": ["eau", "oui", "ais", "ent", "gny"]}
+    r = random.Random(1)
+
+    def text(k, words=25):
+        return " ".join("".join(r.choices(parts[k], k=2)) for _ in range(words))
+    rows = [(i, text(k), k) for i, k in enumerate(["aa", "bb"] * 60)]
+    stay = [(200, text("aa", 1), None), (201, text("bb", 2), None), (202, f"{text('aa', 15)} {text('bb', 10)}", None)]
+    go = [(300 + i, text("cc"), None) for i in range(5)]
+    go += [(400 + i, " ".join("".join(r.choices(string.ascii_lowercase, k=6)) for _ in range(25)), None) for i in range(5)]
+    docs = spark.createDataFrame([*rows, *stay, *go], "doc_id long, text string, lang string")
+    kept = {x.doc_id for x in pipeline.keep_known_language(spark, docs, corpus).collect()}
+    assert kept == {x[0] for x in [*rows, *stay]}
+
+
 def test_the_mix_takes_each_row_by_itself(spark, corpus):
     docs = spark.read.parquet(f"{corpus}/documents.parquet").where("text is not null")
     mixed = pipeline.mix_sources(spark, docs, corpus)
