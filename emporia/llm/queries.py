@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emporia.llm import decontaminate, hosts, language, licenses, mixing, ngram_model, pii, quality, simhash, spotsigs
+from emporia.llm import (collocations, decontaminate, hosts, language, licenses, main_text, mixing, ngram_model, pii, quality, simhash,
+                         spotsigs)
 from emporia.llm.text import id_fold
 
 #: Parameters shared with the corpus pipeline.
@@ -120,3 +121,15 @@ def text_probabilities(spark: SparkSession, root: str) -> DataFrame:
 def license_notices(spark: SparkSession, root: str) -> DataFrame:
     """License notices in each document."""
     return licenses.scan_licenses(_table(spark, root, "documents").select("doc_id", "text")).drop("text")
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The main text of each web page."""
+    found = main_text.extract_text(_table(spark, root, "pages").select("page_id", "url", "html"))
+    return found.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def phrase_ranking(spark: SparkSession, root: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words belong together most."""
+    found = collocations.collocations(_table(spark, root, "documents").select("lang", "text"))
+    return collocations.strongest(found, 2000).select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
