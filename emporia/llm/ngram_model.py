@@ -25,6 +25,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
@@ -35,8 +36,10 @@ from emporia.session import materialize, ship_by_value
 
 #: Words and pairs with at least a share of 1 / FREQUENT are broadcast; ids fit in ID_BITS bits.
 FREQUENT, ID_BITS = 1_000_000, 20
-#: Occurrences counted together by one task call.
-ROWS_PER_PART = 4_000_000
+#: Occurrences counted together by one task call, and about as much text to score.
+ROWS_PER_PART, BYTES_PER_PART = 4_000_000, 24_000_000
+#: Text that a task turns into arrays at once.
+BYTES_AT_ONCE = 1 << 24
 #: Stands for the end of a text, and for what precedes its first word.
 END = np.uint64(0)
 #: Steps per unit of the logarithm in which held-back pairs are tallied, and the tally of pairs never seen in context.
@@ -56,6 +59,18 @@ def word_hashes(text: bytes | None) -> np.ndarray:
     return np.append(out, END)
 
 
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches' rows in order, cut so that a slice of several texts has no more than ``BYTES_AT_ONCE`` of text."""
+    for batch in batches:
+        ends = np.cumsum(pc.binary_length(batch.column("text").cast(pa.binary())).fill_null(0).to_numpy(zero_copy_only=False), dtype=np.int64)
+        at = 0
+        while at < batch.num_rows:
+            before = ends[at - 1] if at else 0
+            to = max(at + 1, int(np.searchsorted(ends, before + BYTES_AT_ONCE, "right")))
+            yield batch.slice(at, to - at)
+            at = to
+
+
 def _texts(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
     for t in batch.column("text").cast(pa.binary()).to_pylist():
         yield word_hashes(t)
@@ -177,9 +192,7 @@ def _meet_again(rows: pd.DataFrame) -> Met:
 def count_words(texts: DataFrame) -> Vocabulary:
     """Count the words of ``texts`` (text, built); ``built`` marks texts that also count for the context estimates."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if not batch.num_rows:
-                continue
+        for batch in _slices(batches):
             each = list(_texts(batch))
             built = np.repeat(batch.column("built").to_numpy(zero_copy_only=False), [len(x) for x in each])
             words, at, n = np.unique(np.concatenate(each), return_inverse=True, return_counts=True)
@@ -244,9 +257,7 @@ def count_pairs(texts: DataFrame, words: Vocabulary) -> tuple[np.ndarray, np.nda
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = Vocabulary(**shared.value)
         end = int(known.ids(np.array([END]))[0])
-        for batch in batches:
-            if not batch.num_rows:
-                continue
+        for batch in _slices(batches):
             each = list(_texts(batch))
             built = np.repeat(batch.column("built").to_numpy(zero_copy_only=False), [len(x) for x in each]).astype(np.int32)
             hashes = np.concatenate(each)
@@ -309,16 +320,14 @@ def score_texts(docs: DataFrame) -> DataFrame:
     texts = docs.where("train").select("text", (F.pmod(F.xxhash64("doc_id", "text"), F.lit(10)) > 0).alias("built"))
     words = count_words(texts)
     weights, top_pairs, top_counts = count_pairs(texts, words)
-    parts = max(1, math.ceil(words.tokens / ROWS_PER_PART))
+    parts = max(1, math.ceil((docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / BYTES_PER_PART))
     shared = docs.sparkSession.sparkContext.broadcast((vars(words), weights, top_pairs, top_counts))
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own, weights, top_pairs, top_counts = shared.value
         known = Vocabulary(**own)
         end = int(known.ids(np.array([END]))[0])
-        for number, batch in enumerate(batches):
-            if not batch.num_rows:
-                continue
+        for number, batch in enumerate(_slices(batches)):
             uid = TaskContext.get().partitionId() << 20 | number
             each = list(_texts(batch))
             size = np.array([len(x) for x in each])
