@@ -43,8 +43,8 @@ ASIDE_WORDS = {"ad", "ads", "advert", "adverts", "advertisement", "banner", "bre
 NOT_ITSELF = {"has", "no", "with", "without"}
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
-#: Width of the smoothing in lines, and how much of the running text a region must hold.
-SIGMA, MOST = 1.0, 0.8
+#: Width of the smoothing in lines, how many times denser running text is than the rest, and how much of it a region must hold.
+SIGMA, APART, MOST = 1.0, 4.0, 0.8
 
 
 def is_aside(tag: str, attrs: list[tuple[str, str | None]]) -> bool:
@@ -159,6 +159,8 @@ def running_text(lines: list[Line]) -> np.ndarray:
         if upper.all() or (new := (smooth[upper].mean() + smooth[~upper].mean()) / 2) == cut:
             break
         cut = new
+    if upper.all() or APART * smooth[~upper].mean() > smooth[upper].mean():
+        return np.ones(len(lines), bool)
     return np.maximum(smooth, ratio) >= cut  # a long line between short ones counts by itself
 
 
