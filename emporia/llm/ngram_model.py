@@ -37,9 +37,9 @@ from emporia.session import materialize, ship_by_value
 #: Words and pairs with at least a share of 1 / FREQUENT are broadcast; ids fit in ID_BITS bits.
 FREQUENT, ID_BITS = 1_000_000, 20
 #: Occurrences counted together by one task call, and about as much text to score.
-ROWS_PER_PART, BYTES_PER_PART = 4_000_000, 24_000_000
+ROWS_PER_PART, BYTES_PER_PART = 2_000_000, 12_000_000
 #: Text that a task turns into arrays at once.
-BYTES_AT_ONCE = 1 << 24
+BYTES_AT_ONCE = 1 << 23
 #: Stands for the end of a text, and for what precedes its first word.
 END = np.uint64(0)
 #: Steps per unit of the logarithm in which held-back pairs are tallied, and the tally of pairs never seen in context.
