@@ -104,12 +104,12 @@ def merge_neighbours(items: np.ndarray, frequent: np.ndarray) -> tuple[np.ndarra
     -1 between pieces and where a neighbour is missing, and for each distinct
     pair the places of both items in ``frequent`` and its count.
     """
-    place = np.full(max(items.max(initial=-1), frequent.max(initial=-1)) + 2, -1)  # the last stands for -1
+    place = np.full(max(items.max(initial=-1), frequent.max(initial=-1)) + 2, -1, np.int32)  # the last stands for -1
     place[frequent] = np.arange(len(frequent))
     at = place[items]
     both = (at[:-1] >= 0) & (at[1:] >= 0)
-    pairs, distinct = pd.factorize(at[:-1][both] * len(frequent) + at[1:][both])
-    out = np.full(len(both), -1)
+    pairs, distinct = pd.factorize(at[:-1][both] * np.int64(len(frequent)) + at[1:][both])
+    out = np.full(len(both), -1, np.int32)
     out[both] = pairs
     left, right = np.divmod(distinct, max(1, len(frequent)))
     gap = (out < 0) & np.append(True, out[:-1] < 0)  # one gap says as much as many
@@ -140,7 +140,11 @@ def frequent_phrases(docs: DataFrame, most_words: int = 5, least: int = 100) ->
         stored = spark.read.schema(WORD_TYPES if size == 1 else PAIR_TYPES).parquet(f"{path}/occurrences-{size}")
         groups = stored.where("items is null")
         keys = ["lang", "word"] if size == 1 else ["left", "right"]
-        often = groups.groupBy(*keys).agg(F.sum("n").alias("a")).where(F.col("a") >= least)
+        # counted and sent back to the blocks in one shuffle; a group has one row a block
+        groups.withColumn("a", F.sum("n").over(Window.partitionBy(*keys))).where(F.col("a") >= least).select(
+            *keys, "a", "block", "item").write.parquet(f"{path}/places-{size}")
+        places = spark.read.schema(groups.select(*keys, F.col("n").alias("a"), "block", "item").schema).parquet(f"{path}/places-{size}")
+        often = places.groupBy(*keys).agg(F.max("a").alias("a"))
         if size == 1:
             totals = groups.groupBy("lang").agg(F.sum("n").alias("n"))
             named = often.withColumn("phrase", F.col("word").cast("string"))
@@ -152,7 +156,7 @@ def frequent_phrases(docs: DataFrame, most_words: int = 5, least: int = 100) ->
         named.withColumn("id", F.monotonically_increasing_id()).write.parquet(f"{path}/frequent-{size}")
         levels.append(spark.read.schema(named.withColumn("id", F.lit(0).cast("long")).schema).parquet(f"{path}/frequent-{size}"))
         if size < most_words:
-            known = groups.join(levels[-1].select(*keys, "id"), keys).groupBy("block").agg(F.collect_list(F.struct("item", "id")).alias("known"))
+            known = places.join(levels[-1].select(*keys, "id"), keys).groupBy("block").agg(F.collect_list(F.struct("item", "id")).alias("known"))
             stored.where("items is not null").select("block", "items").join(known, "block").mapInArrow(
                 pair_occurrences, PAIR_TYPES).write.parquet(f"{path}/occurrences-{size + 1}")
     return levels, totals
