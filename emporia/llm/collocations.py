@@ -16,6 +16,7 @@ the frequent ones come back to the blocks they are in through a join.
 from __future__ import annotations
 
 import sys
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,18 +29,20 @@ from pyspark.sql import functions as F
 from emporia.session import scratch_path, ship_by_value
 
 #: Words of a block; a block grows beyond it only to hold its last text whole.
-WORDS_PER_BLOCK = 1 << 21
+WORDS_PER_BLOCK = 1 << 22
 #: Bytes of a text that are cut into words at once.
 BYTES_AT_ONCE = 1 << 22
 #: Pieces of text end at these characters. The byte that stands for them is in no text.
 PIECE_ENDS, END = b".,;:!?\n\x0b\x0c\r", b"\xff"
 LETTERS = bytes(range(ord("A"), ord("Z") + 1))
 PLAIN = bytes.maketrans(LETTERS + PIECE_ENDS, LETTERS.lower() + END * len(PIECE_ENDS))
-#: A block's occurrences are one row with ``items``, its groups one row each.
-WORD_ROWS = pa.schema({"block": pa.int64(), "items": pa.binary(), "item": pa.int64(), "lang": pa.string(), "word": pa.binary(), "n": pa.int64()})
-WORD_TYPES = "block long, items binary, item long, lang string, word binary, n long"
-PAIR_ROWS = pa.schema({"block": pa.int64(), "items": pa.binary(), "item": pa.int64(), "left": pa.int64(), "right": pa.int64(), "n": pa.int64()})
-PAIR_TYPES = "block long, items binary, item long, left long, right long, n long"
+#: A group's place is its block's number followed by its own in ITEM_BITS bits; a task has up to 2^BLOCK_BITS blocks.
+ITEM_BITS, BLOCK_BITS = 31, 12
+#: A block's occurrences are one row with packed ``items``, its groups one row each.
+WORD_ROWS = pa.schema({"place": pa.int64(), "items": pa.binary(), "lang": pa.string(), "word": pa.binary(), "n": pa.int64()})
+WORD_TYPES = "place long, items binary, lang string, word binary, n long"
+PAIR_ROWS = pa.schema({"place": pa.int64(), "items": pa.binary(), "left": pa.int64(), "right": pa.int64(), "n": pa.int64()})
+PAIR_TYPES = "place long, items binary, left long, right long, n long"
 
 
 class Numbers(dict):
@@ -67,9 +70,9 @@ def _slices(text: bytes) -> Iterator[bytes]:
 
 def _block(block: int, items: np.ndarray, schema: pa.Schema, groups: list[pa.Array]) -> Iterator[pa.RecordBatch]:
     """The rows of one block: its occurrences, then its groups."""
-    yield pa.RecordBatch.from_pylist([{"block": block, "items": items.astype(np.int32).tobytes()}], schema)
+    yield pa.RecordBatch.from_pylist([{"place": block << ITEM_BITS, "items": zlib.compress(items.astype(np.int32), 1)}], schema)
     size = len(groups[0])
-    yield pa.RecordBatch.from_arrays([pa.array(np.full(size, block)), pa.nulls(size, pa.binary()), pa.array(np.arange(size)), *groups], schema=schema)
+    yield pa.RecordBatch.from_arrays([pa.array((block << ITEM_BITS) + np.arange(size)), pa.nulls(size, pa.binary()), *groups], schema=schema)
 
 
 def word_occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -80,7 +83,7 @@ def word_occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         items = np.concatenate(parts)
         n = np.bincount(items[items >= 0], minlength=len(words))
         groups = [pa.array([w[0] for w in words], pa.string()), pa.array([w[1] for w in words], pa.binary()), pa.array(n)]
-        yield from _block(TaskContext.get().partitionId() << 32 | count, items, WORD_ROWS, groups)
+        yield from _block(TaskContext.get().partitionId() << BLOCK_BITS | count, items, WORD_ROWS, groups)
 
     for batch in batches:
         for lang, text in zip(batch.column("lang").to_pylist(), batch.column("text")):
@@ -117,11 +120,12 @@ def merge_neighbours(items: np.ndarray, frequent: np.ndarray) -> tuple[np.ndarra
 
 
 def pair_occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Blocks of ``PAIR_ROWS`` from blocks (block, items, known), ``known`` being the frequent items and their ids."""
+    """Blocks of ``PAIR_ROWS`` from blocks (block, items, known), ``known`` being the places and ids of frequent groups."""
     for batch in batches:
         for block, items, known in zip(*(batch.column(c) for c in ("block", "items", "known"))):
-            item, ids = (known.values.field(i).to_numpy() for i in (0, 1))
-            pairs, left, right, n = merge_neighbours(np.frombuffer(items.as_py(), np.int32), item)
+            place, ids = (known.values.field(i).to_numpy() for i in (0, 1))
+            own = np.frombuffer(zlib.decompress(items.as_py()), np.int32)
+            pairs, left, right, n = merge_neighbours(own, place & (1 << ITEM_BITS) - 1)
             yield from _block(block.as_py(), pairs, PAIR_ROWS, [pa.array(ids[left]), pa.array(ids[right]), pa.array(n)])
 
 
@@ -134,17 +138,19 @@ def frequent_phrases(docs: DataFrame, most_words: int = 5, least: int = 100) ->
     """
     spark, path = docs.sparkSession, scratch_path(docs.sparkSession, "phrases")
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.col("text").cast("binary").alias("text"))
-    texts.mapInArrow(word_occurrences, WORD_TYPES).write.parquet(f"{path}/occurrences-1")
+    texts.mapInArrow(word_occurrences, WORD_TYPES).write.option("compression", "zstd").parquet(f"{path}/occurrences-1")
     levels: list[DataFrame] = []
     for size in range(1, most_words + 1):
         stored = spark.read.schema(WORD_TYPES if size == 1 else PAIR_TYPES).parquet(f"{path}/occurrences-{size}")
         groups = stored.where("items is null")
         keys = ["lang", "word"] if size == 1 else ["left", "right"]
-        # counted and sent back to the blocks in one shuffle; a group has one row a block
-        groups.withColumn("a", F.sum("n").over(Window.partitionBy(*keys))).where(F.col("a") >= least).select(
-            *keys, "a", "block", "item").write.parquet(f"{path}/places-{size}")
-        places = spark.read.schema(groups.select(*keys, F.col("n").alias("a"), "block", "item").schema).parquet(f"{path}/places-{size}")
-        often = places.groupBy(*keys).agg(F.max("a").alias("a"))
+        # counted and sent back to the blocks in one shuffle; a group has one row a block, and its first place is its id
+        own = Window.partitionBy(*keys)
+        groups.select(*keys, "place", F.sum("n").over(own).alias("a"), F.min("place").over(own).alias("id")).where(
+            F.col("a") >= least).write.parquet(f"{path}/places-{size}")
+        places = spark.read.schema(groups.select(*keys, "place", F.col("n").alias("a"), F.col("n").alias("id")).schema).parquet(
+            f"{path}/places-{size}")
+        often = places.where("place = id").drop("place")
         if size == 1:
             totals = groups.groupBy("lang").agg(F.sum("n").alias("n"))
             named = often.withColumn("phrase", F.col("word").cast("string"))
@@ -153,12 +159,13 @@ def frequent_phrases(docs: DataFrame, most_words: int = 5, least: int = 100) ->
                                              *(["lang"] if side == "left" else [])) for side in ("left", "right"))
             last = F.substring_index("right_phrase", " ", -1)
             named = often.join(left, "left").join(right, "right").withColumn("phrase", F.concat_ws(" ", "left_phrase", last))
-        named.withColumn("id", F.monotonically_increasing_id()).write.parquet(f"{path}/frequent-{size}")
-        levels.append(spark.read.schema(named.withColumn("id", F.lit(0).cast("long")).schema).parquet(f"{path}/frequent-{size}"))
+        named.write.parquet(f"{path}/frequent-{size}")
+        levels.append(spark.read.schema(named.schema).parquet(f"{path}/frequent-{size}"))
         if size < most_words:
-            known = places.join(levels[-1].select(*keys, "id"), keys).groupBy("block").agg(F.collect_list(F.struct("item", "id")).alias("known"))
-            stored.where("items is not null").select("block", "items").join(known, "block").mapInArrow(
-                pair_occurrences, PAIR_TYPES).write.parquet(f"{path}/occurrences-{size + 1}")
+            block = F.shiftright("place", ITEM_BITS).alias("block")
+            known = places.groupBy(block).agg(F.collect_list(F.struct("place", "id")).alias("known"))
+            stored.where("items is not null").select(block, "items").join(known, "block").mapInArrow(
+                pair_occurrences, PAIR_TYPES).write.option("compression", "zstd").parquet(f"{path}/occurrences-{size + 1}")
     return levels, totals
 
 

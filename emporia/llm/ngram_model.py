@@ -39,7 +39,7 @@ FREQUENT, ID_BITS = 1_000_000, 20
 #: Occurrences counted together by one task call, and about as much text to score.
 ROWS_PER_PART, BYTES_PER_PART = 2_000_000, 12_000_000
 #: Text that a task turns into arrays at once.
-BYTES_AT_ONCE = 1 << 23
+BYTES_AT_ONCE = 1 << 24
 #: Stands for the end of a text, and for what precedes its first word.
 END = np.uint64(0)
 #: Steps per unit of the logarithm in which held-back pairs are tallied, and the tally of pairs never seen in context.
@@ -129,7 +129,7 @@ def _pack_rare(batch: int, parts: int, hashes: np.ndarray, ids: np.ndarray, end:
     links = hashes[first] * np.uint64(0xC2B2AE3D27D4EB4F) + hashes[first + 1]
     yield from _pack(batch, FIRST, parts, hashes[first], marks[first], links)
     links, one = np.unique(links, return_index=True)
-    yield from _pack(batch, SECOND, parts, hashes[first[one] + 1], marks[first[one]], links)
+    yield from _pack(batch, SECOND, parts, hashes[first[one] + 1], np.zeros(len(one), np.int32), links)  # no text is asked for
 
 
 def _unpack(rows: pd.DataFrame, kind: int, more: type, width: int = 1) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -174,7 +174,7 @@ def _meet(rows: pd.DataFrame, known: Vocabulary, parts: int, holding: bool) -> t
     more = []
     for kind, seen in ((FIRST, as_context), (SECOND, as_word)):
         own, in_text, links = _unpack(rows, kind, np.uint64)
-        more += _pack(0, kind, parts, links[0], in_text, seen[np.searchsorted(words, own)].astype(np.int64))
+        more += _pack(0, kind, parts, links[0], in_text * (kind == FIRST), seen[np.searchsorted(words, own)].astype(np.int64))
     return marks, as_word[at], found, more
 
 
