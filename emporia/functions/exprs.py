@@ -57,10 +57,10 @@ def unrounded_avg(c) -> Column:
     return F.try_divide(F.sum(col(c)).cast("double"), F.count(col(c)))
 
 
-def exact_avg(c, scale: int | None = 2) -> Column:
-    """Mean of a 2-place column computed on decimals, optionally rounded."""
-    m = F.avg(col(c).cast(CENTS))
-    return (F.round(m, scale) if scale is not None else m).cast("double")
+def exact_avg(c, scale: int = 2) -> Column:
+    """Mean of a 2-place column, divided to 12 places and then rounded half away from zero."""
+    total, n = F.sum(col(c).cast(CENTS)).cast("decimal(38,12)"), F.count(col(c)).cast("decimal(15,0)")
+    return F.round(F.try_divide(total, n), scale).cast("double")
 
 
 def month_start(c) -> Column:

@@ -23,6 +23,7 @@ from emporia.operators import listprice as LP
 from emporia.operators import measures as ME
 from emporia.operators import profile as PR
 from emporia.operators import reconcile as RC
+from emporia.operators import shared_anomaly as SA
 from emporia.plans import marts as M
 from emporia.plans.build import Warehouse
 from emporia.sources import raw as R
@@ -572,6 +573,11 @@ def top_anomalies(spark, root):
     return N.top_anomalies(anomaly_scan(spark, root))
 
 
+def shared_anomaly_model(spark, root):
+    """Anomalies of all series, short ones included, by one model per level."""
+    return SA.shared_anomaly_model(anomaly_features(spark, root))
+
+
 def product_anomaly_scan(spark, root):
     return N.product_anomaly_scan(anomaly_features(spark, root))
 

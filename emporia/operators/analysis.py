@@ -73,9 +73,8 @@ def rfm_summary(dim_customer: DataFrame) -> DataFrame:
             .groupBy("rfm_segment").agg(
                 F.count(F.lit(1)).alias("customer_count"),
                 X.exact_avg("total_revenue_usd").alias("avg_clv"),
-                F.round(F.avg(F.col("total_orders").cast("decimal(20,0)")), 2).cast("double").alias("avg_orders"),
-                F.round(F.avg(F.col("days_since_last_order").cast("decimal(20,0)")), 0).cast("double")
-                .alias("avg_recency_days"))
+                X.exact_avg("total_orders").alias("avg_orders"),
+                X.exact_avg("days_since_last_order", 0).alias("avg_recency_days"))
             .orderBy(F.desc("customer_count"), "rfm_segment"))
 
 

@@ -25,6 +25,11 @@ def _rev(c: str = "revenue_usd") -> F.Column:
     return F.sum(F.col(c).cast(DEC))
 
 
+def _ratio(part, whole) -> F.Column:
+    """``part / whole`` of exact amounts with all places of a double; null if ``whole`` is zero."""
+    return F.try_divide(X.col(part).cast("double"), F.nullif(X.col(whole).cast("double"), F.lit(0.0)))
+
+
 def core_measures(fact: DataFrame, by=("order_year", "category"), where: dict | None = None) -> DataFrame:
     """Revenue, gross profit, margin ratio, order value, units, orders, customers."""
     g = _slice(fact, where).groupBy(*by).agg(
@@ -34,10 +39,10 @@ def core_measures(fact: DataFrame, by=("order_year", "category"), where: dict |
         F.countDistinct("customer_key").alias("customers"))
     return g.select(
         *by, F.col("_r").cast("double").alias("revenue"), F.col("_p").cast("double").alias("gross_profit"),
-        F.coalesce(F.try_divide(F.col("_p"), F.nullif("_r", F.lit(0))).cast("double"), F.lit(0.0)).alias("gross_margin_ratio"),
-        F.try_divide(F.col("_r"), F.col("orders").cast("decimal(20,0)")).cast("double").alias("avg_order_value"),
+        F.coalesce(_ratio("_p", "_r"), F.lit(0.0)).alias("gross_margin_ratio"),
+        _ratio("_r", "orders").alias("avg_order_value"),
         "units", "orders", "customers",
-        F.try_divide(F.col("_r"), F.col("customers").cast("decimal(20,0)")).cast("double").alias("revenue_per_customer"))
+        _ratio("_r", "customers").alias("revenue_per_customer"))
 
 
 def _monthly(fact: DataFrame, dim: str) -> DataFrame:
@@ -51,10 +56,10 @@ def calendar_yoy(fact: DataFrame, dim: str = "category") -> DataFrame:
     prior = m.select(F.add_months("month_start", 12).alias("month_start"), F.col(dim).alias("_d"),
                      F.col("_r").alias("_pr"))
     j = m.join(prior, (m["month_start"] == prior["month_start"]) & m[dim].eqNullSafe(prior["_d"]), "left")
-    growth = F.coalesce(F.try_divide(F.col("_r") - F.col("_pr"), F.nullif("_pr", F.lit(0))), F.lit(0))
+    growth = F.coalesce(_ratio(F.col("_r") - F.col("_pr"), "_pr"), F.lit(0.0))
     return j.select(m["month_start"], m[dim], F.col("_r").cast("double").alias("revenue"),
                     F.col("_pr").cast("double").alias("prior_year_revenue"),
-                    growth.cast("double").alias("yoy_growth_ratio"))
+                    growth.alias("yoy_growth_ratio"))
 
 
 def calendar_mom(fact: DataFrame, dim: str = "store_country") -> DataFrame:
@@ -64,10 +69,10 @@ def calendar_mom(fact: DataFrame, dim: str = "store_country") -> DataFrame:
                      F.col("_r").alias("_pr"))
     j = m.join(prior, (m["month_start"] == prior["month_start"]) & m[dim].eqNullSafe(prior["_d"]), "left")
     change = F.col("_r") - F.col("_pr")
-    growth = F.coalesce(F.try_divide(change, F.nullif("_pr", F.lit(0))), F.lit(0))
+    growth = F.coalesce(_ratio(change, "_pr"), F.lit(0.0))
     return j.select(m["month_start"], m[dim], F.col("_r").cast("double").alias("revenue"),
                     F.col("_pr").cast("double").alias("prior_month_revenue"),
-                    change.cast("double").alias("change"), growth.cast("double").alias("mom_growth_ratio"))
+                    change.cast("double").alias("change"), growth.alias("mom_growth_ratio"))
 
 
 def top_n_revenue(fact: DataFrame, n: int = 10) -> DataFrame:
@@ -136,7 +141,7 @@ def category_tree_share(fact: DataFrame) -> DataFrame:
     j = g.crossJoin(F.broadcast(total))
     level = F.when(F.col("_gid") == 0, "subcategory").when(F.col("_gid") == 1, "category").otherwise("total")
     out = j.select(level.alias("level"), "category", "subcategory", F.col("_r").cast("double").alias("revenue"),
-                   F.try_divide(F.col("_r"), F.col("_t")).cast("double").alias("share"), "_r")
+                   _ratio("_r", "_t").alias("share"), "_r")
     w = Window.partitionBy("level").orderBy(F.desc("_r"), F.asc_nulls_first("category"))
     top = (F.col("level") == "category") & (F.row_number().over(w) == 1)
     return out.withColumn("is_top_category", top).drop("_r")
@@ -193,9 +198,9 @@ def abc_mix(dim_product: DataFrame) -> DataFrame:
     """Products, revenue and revenue share per ABC class."""
     g = dim_product.groupBy("abc_class").agg(F.count(F.lit(1)).alias("products"),
                                              _rev("total_revenue_usd").alias("_r"))
-    share = F.col("_r") / F.sum("_r").over(Window.partitionBy(F.lit(1)))
+    share = _ratio("_r", F.sum("_r").over(Window.partitionBy(F.lit(1))))
     return g.select("abc_class", "products", F.round("_r", 2).cast("double").alias("revenue"),
-                    share.cast("double").alias("revenue_share"))
+                    share.alias("revenue_share"))
 
 
 def store_kpis(dim_store: DataFrame) -> DataFrame:
@@ -214,7 +219,7 @@ def fx_impact(fact: DataFrame) -> DataFrame:
     return g.select("currency_code", "order_year", F.col("_l").cast("double").alias("list_revenue"),
                     F.col("_r").cast("double").alias("revenue_usd"),
                     (F.col("_r") - F.col("_l")).cast("double").alias("fx_difference"),
-                    F.try_divide(F.col("_r"), year_total).cast("double").alias("year_share"))
+                    _ratio("_r", year_total).alias("year_share"))
 
 
 def fx_gaps(lines: DataFrame) -> DataFrame:
