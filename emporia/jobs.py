@@ -17,6 +17,7 @@ from emporia.operators import analysis as A
 from emporia.operators import anomaly as N
 from emporia.operators import behaviour as B
 from emporia.operators import checks as C
+from emporia.operators import events as EV
 from emporia.operators import explore as E
 from emporia.operators import forecast as FC
 from emporia.operators import listprice as LP
@@ -513,6 +514,15 @@ def forecast_with_shocks(spark, root):
     return FC.forecast_revenue(revenue_series(spark, root), shock_months=FC.shock_window((2020, 3), (2020, 8)))
 
 
+EVENTS = {"covid_lockdown": ((2020, 3), (2020, 8)), "recovery": ((2020, 9), (2020, 12))}
+
+
+def event_effects(spark, root, events: dict[str, tuple] | None = None):
+    """What each event, given by its first and last month, did to every revenue series."""
+    months = [(name, dt.date(y, m, 1)) for name, span in (events or EVENTS).items() for y, m in FC.shock_window(*span)]
+    return EV.event_effects(revenue_series(spark, root), spark.createDataFrame(months, "event string, month date"))
+
+
 def forecast_accuracy(spark, root):
     s = revenue_series(spark, root)
     return FC.forecast_accuracy(s, FC.forecast_revenue(s))
