@@ -20,6 +20,7 @@ from emporia.operators import checks as C
 from emporia.operators import events as EV
 from emporia.operators import explore as E
 from emporia.operators import forecast as FC
+from emporia.operators import history as H
 from emporia.operators import listprice as LP
 from emporia.operators import measures as ME
 from emporia.operators import profile as PR
@@ -27,8 +28,11 @@ from emporia.operators import reconcile as RC
 from emporia.operators import shared_anomaly as SA
 from emporia.plans import marts as M
 from emporia.plans.build import Warehouse
+from emporia.plans.staging import stage_sales as stage_lines
 from emporia.sources import raw as R
+from emporia.sources import releases as RL
 from emporia.sources import sinks as SK
+from emporia.streaming.fact_stream import state_location
 
 AS_OF = dt.date(2021, 3, 1)
 
@@ -168,6 +172,35 @@ def run_data_tests(spark, root):
     return C.run_checks({**_staged_and_raw(w), **_stored_marts(spark, w)}, C.warehouse_suite())
 
 
+MART_KEYS = {"sales_fact": ["sale_key"], "dim_customer": ["customer_key"], "dim_product": ["product_key"], "dim_store": ["store_key"],
+             "dim_date": ["date_key"], "executive_summary": ["month_start", "store_country", "category", "channel"]}
+#: These columns change with other rows of the mart.
+PRIOR_PERIODS = ["prior_year_revenue_usd", "prior_month_revenue_usd", "yoy_growth_pct", "mom_growth_pct"]
+LOADED_BEFORE = [dt.date(2020, 1, 1), dt.date(2021, 1, 1), dt.date(2022, 1, 1)]
+
+
+def publish_mart_versions(spark, root, cutoffs: list[dt.date] = LOADED_BEFORE, location: str | None = None):
+    """Publish the six marts as one version for each cut-off, built from the sales lines loaded before it.
+
+    Returns what changed in each mart from version to version. A version whose
+    inputs were published before is not built again.
+    """
+    location = location or state_location(spark, root, "releases")
+    inputs = RL.inputs_of(spark, [R.table_path(root, t) for t in R.RAW_TABLES if t != "data_dict"])
+    for cutoff in cutoffs:
+        def build(folder: str, cutoff=cutoff) -> dict[str, str]:
+            w = _w(spark, root)
+            w.stg_sales = stage_lines(w.raw("order_lines").where(F.col("loaded_at") < F.lit(cutoff).cast("timestamp_ntz")))
+            w.store_fact(f"{folder}/sales_fact")
+            marts = {"dim_customer": w.dim_customer(), "dim_product": w.dim_product, "dim_store": w.dim_store, "dim_date": w.dim_date(),
+                     "executive_summary": w.executive_summary}
+            return {"sales_fact": SK.latest_version(spark, f"{folder}/sales_fact"),
+                    **{name: SK.write_table(df, f"{folder}/{name}") for name, df in marts.items()}}
+
+        RL.publish(spark, location, f"lines loaded before {cutoff}; {inputs}", build, MART_KEYS, {"executive_summary": PRIOR_PERIODS})
+    return RL.releases(spark, location).select("version", "mart", "row_count", "added", "removed", "changed")
+
+
 def quarantine_sales_lines(spark, root):
     """Write the raw rows that the fact leaves out or can't fully describe, with the reason; return them read back."""
     w = _w(spark, root)
@@ -493,6 +526,23 @@ def bought_together(spark, root):
     return B.bought_together(_stored(spark, root).sales_fact)
 
 
+def revenue_restatements(spark, root):
+    w = _w(spark, root)
+    return H.revenue_restatements(w.raw("order_lines"), w.stg_products_exact, w.stg_rates_exact)
+
+
+YEAR_ENDS = [dt.date(y, 12, 31) for y in range(2016, 2021)]
+
+
+def segment_migration(spark, root, dates: list[dt.date] = YEAR_ENDS):
+    w = _stored(spark, root)
+    return H.segment_migration(w.stg_customers, w.lines_exact, dates)
+
+
+def weekly_briefing(spark, root):
+    return H.weekly_briefing(_stored(spark, root).sales_fact)
+
+
 def cohort_retention(spark, root):
     return B.cohort_retention(_stored(spark, root).sales_fact)
 

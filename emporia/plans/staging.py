@@ -47,7 +47,12 @@ def stage_sales(raw: DataFrame) -> DataFrame:
     last; exact repeats collapse to one.
     """
     base = raw.where(F.col("order_number").isNotNull() & F.col("line_item").isNotNull())
-    newest = latest_copy(base, LINE_KEYS, NEWEST_BY, LINE_FIELDS)
+    return typed_lines(latest_copy(base, LINE_KEYS, NEWEST_BY, LINE_FIELDS))
+
+
+def typed_lines(newest: DataFrame, sale_key: F.Column | None = None) -> DataFrame:
+    """Raw sales lines with their fields as numbers, dates and clean text, and a key made of order number and line item by default."""
+    named = F.md5(F.concat_ws("-", F.col("order_number").cast("string"), F.col("line_item").cast("string")))
     return newest.select(
         "order_number",
         "line_item",
@@ -59,8 +64,7 @@ def stage_sales(raw: DataFrame) -> DataFrame:
         X.parse_int_half_up("quantity").alias("quantity"),
         F.trim("currency_code").alias("currency_code"),
         F.when(F.col("store_key") == 0, "Online").otherwise("In-Store").alias("channel"),
-        F.md5(F.concat_ws("-", F.col("order_number").cast("string"),
-                          F.col("line_item").cast("string"))).alias("sale_key"),
+        (named if sale_key is None else sale_key).alias("sale_key"),
     )
 
 

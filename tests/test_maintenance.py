@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from emporia import jobs
 from emporia.operators import forecast
+from emporia.sources.raw import RAW_TABLES
 from emporia.streaming import fact_stream
 
 
@@ -18,7 +19,9 @@ def rows_of(df):
 
 def test_fact_follows_new_lines_and_changed_tables(spark, odd, tmp_path):
     root = str(tmp_path / "raw")
-    shutil.copytree(odd, root, ignore=lambda d, names: [n for n in names if n in ("documents.parquet", "embeddings.parquet")])
+    os.mkdir(root)
+    for table in RAW_TABLES:  # the given folder may be read-only, its copy isn't
+        shutil.copyfile(f"{odd}/{table}.parquet", f"{root}/{table}.parquet")
     middle = spark.read.parquet(f"{root}/order_lines.parquet").agg(F.percentile_approx(F.col("loaded_at").cast("timestamp"), 0.5)).first()[0]
     state = str(tmp_path / "state")
     fact_stream.incremental_fact_upsert(spark, root, state, until=middle)

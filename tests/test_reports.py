@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from emporia.operators import listprice, measures, profile
+from emporia.operators import analysis, listprice, measures, profile
 from emporia.operators.forecast import _fourier
 from emporia.plans import marts
 from emporia.sources import csv
@@ -68,3 +68,22 @@ def test_seasonal_effect_is_read_on_the_day_that_was_fitted(spark):
     fitted.beta_s = np.arange(6) / 10
     april = (dt.date(2020, 4, 1) - fitted.t0).days
     assert fitted.seasonal_effect(2020)[3] == pytest.approx((_fourier(np.array([april * 1.0]), 3) @ fitted.beta_s)[0])
+
+
+def test_ratios_keep_all_places_and_means_round_once(spark):
+    day = dt.date(2020, 1, 1)
+    rows = [(2020, "A", "a", "X", day, 1.0, 1.0, 1, 1), (2020, "B", "b", "X", dt.date(2021, 1, 1), 2.0, 1.0, 2, 2),
+            (2020, "A", "a", "X", dt.date(2021, 1, 1), 4.0, 1.0, 3, 3), (2020, "C", "c", "X", dt.date(2020, 12, 1), 3.0, 1.0, 3, 3)]
+    fact = spark.createDataFrame(rows, "order_year int, category string, subcategory string, store_country string, order_month date, "
+                                       "revenue_usd double, profit_usd double, order_number int, customer_key int").withColumn("quantity", F.lit(1))
+    assert {r.gross_margin_ratio for r in measures.core_measures(fact).collect()} == {2 / 5, 1 / 2, 1 / 3}
+    assert {r.share for r in measures.category_tree_share(fact).collect()} == {1.0, 0.5, 0.2, 0.3}
+    assert {r.yoy_growth_ratio for r in measures.calendar_yoy(fact).collect()} == {0.0, 3.0}
+    growth = {r.month_start: r.mom_growth_ratio for r in measures.calendar_mom(fact.withColumn("revenue_usd", F.col("revenue_usd") + 4)).collect()}
+    assert growth[dt.date(2021, 1, 1)] == pytest.approx((14 - 7) / 7, rel=1e-15)
+    products = spark.createDataFrame([("A", 1.0), ("B", 2.0)], "abc_class string, total_revenue_usd double")
+    assert {r.revenue_share for r in measures.abc_mix(products).collect()} == {1 / 3, 2 / 3}
+    # 202 / 201 orders are 1.004975: cut to 4 places first, they would become 1.01
+    orders = spark.range(201).select(F.when(F.col("id") == 0, 2).otherwise(1).alias("total_orders"), F.lit("S").alias("rfm_segment"),
+                                     F.lit(True).alias("has_orders"), F.lit(1.0).alias("total_revenue_usd"), F.lit(1).alias("days_since_last_order"))
+    assert analysis.rfm_summary(orders).first().avg_orders == 1.0
