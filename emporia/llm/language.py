@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from emporia.llm.text import columns_beside
+from emporia.llm.text import DRAWS, columns_beside
 from emporia.session import ship_by_value
 
 FEATURE_BITS = 15
@@ -117,8 +117,8 @@ def fit_temperature(scores: np.ndarray, labels: np.ndarray) -> float:
 def _draw(usable: DataFrame, rows: dict[str, int], texts_per_language: int) -> DataFrame:
     """About so many texts of each language, chosen by a hash of the id and text, with their place ``_at``."""
     share = F.create_map(*[x for lang in sorted(rows) for x in (F.lit(lang), F.lit(
-        int(min(1.0, texts_per_language / rows[lang]) * 1_000_000)))])
-    return usable.withColumn("_at", F.pmod(F.xxhash64("doc_id", "text"), F.lit(1_000_000))).where(
+        int(min(1.0, texts_per_language / rows[lang]) * DRAWS)))])
+    return usable.withColumn("_at", F.pmod(F.xxhash64("doc_id", "text"), F.lit(DRAWS))).where(
         F.col("_at") < share[F.col("lang")])
 
 

@@ -15,7 +15,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from emporia.llm.text import SPACED_WORD, columns_beside, let
+from emporia.llm.text import DRAWS, SPACED_WORD, columns_beside, let
 from emporia.session import materialize
 
 STATISTICS = ["words", "word_chars", "capitals", "symbols", "digits", "bars", "distinct", "line_words"]
@@ -84,7 +84,7 @@ def train(labelled: DataFrame, most_rows: int = 20_000, trees: int = 10, depth:
     rows = materialize(labelled.where("quality is not null").select("doc_id", "stats", F.col("quality").cast("double").alias("label")))
     n = rows.count()
     share = min(1.0, most_rows / max(1, n))
-    drawn = rows.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
+    drawn = rows.where(F.pmod(F.xxhash64("doc_id"), F.lit(DRAWS)) < int(share * DRAWS))
     flat = materialize(drawn.select("label", "stats", "stats.*"))
     seen = flat.agg(F.count("label").alias("n"), F.coalesce(F.sum("label"), F.lit(0.0)).alias("good")).first()
     prior = F.log((F.lit(seen.good) + 1) / (F.lit(seen.n - seen.good) + 1))

@@ -82,7 +82,8 @@ def edited_fingerprints(spark: SparkSession, root: str) -> DataFrame:
         "doc_id", F.length("text").cast("long").alias("n_chars"), "fingerprint", "next_fingerprint", edited.alias("edited"))
     return pairs.select("doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), "fingerprint", "next_fingerprint",
                         spotsigs.signatures(F.col("edited")).alias("edited_fingerprint")).select(
-        "doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint",
+        "doc_id", "n_chars", "edited_sha256", *[F.array_join(F.col(c).cast("array<string>"), ",").alias(c) for c in (
+            "fingerprint", "edited_fingerprint")],
         spotsigs.likeness(F.col("fingerprint"), F.col("edited_fingerprint")).alias("near_edited"),
         spotsigs.likeness(F.col("fingerprint"), F.col("next_fingerprint")).alias("near_next"))
 

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 #: Everything but the blank and the control characters tab to carriage return.
 SPACED_WORD = r"[^\x20\x09-\x0D]+"
+#: Rows are drawn by a hash in this range, fine enough for a thousand rows of a trillion.
+DRAWS = 10 ** 15
 
 
 def id_fold(doc_id: Column, folds: int) -> Column:
