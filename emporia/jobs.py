@@ -23,6 +23,7 @@ from emporia.operators import forecast as FC
 from emporia.operators import history as H
 from emporia.operators import listprice as LP
 from emporia.operators import measures as ME
+from emporia.operators import phases as PH
 from emporia.operators import profile as PR
 from emporia.operators import reconcile as RC
 from emporia.operators import shared_anomaly as SA
@@ -51,6 +52,10 @@ def load_raw_sources(spark, root):
     return R.load_raw_sources(spark, root)
 
 
+def load_report(spark, root):
+    return R.load_report(spark, root)
+
+
 def stage_sales(spark, root):
     return _w(spark, root).stg_sales
 
@@ -589,6 +594,11 @@ def seasonal_profile(spark, root):
     return FC.seasonal_profile(revenue_series(spark, root))
 
 
+def growth_phases(spark, root):
+    """When the growth of each revenue series changed, and how fast it grew or fell in between."""
+    return PH.growth_phases(revenue_series(spark, root))
+
+
 # ---------------------------------------------------------------- anomalies
 
 def anomaly_features(spark, root):

@@ -8,6 +8,8 @@ changing types.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -112,3 +114,22 @@ def load_summary(tables: dict[str, DataFrame]) -> DataFrame:
 def load_raw_sources(spark: SparkSession, root: str) -> DataFrame:
     """Read the six raw tables with declared schemas and report what loaded."""
     return load_summary(read_sources(spark, root))
+
+
+def load_report(spark: SparkSession, root: str) -> DataFrame:
+    """One row per stored file of the raw tables: its name, size and rows, files without rows included.
+
+    Names and sizes come from the listing and row counts from the file
+    footers, so no contents are read. Missing tables give no rows.
+    """
+    reports = []
+    for name, df in read_sources(spark, root).items():
+        found = (spark.read.format("binaryFile").option("recursiveFileLookup", True).option("pathGlobFilter", "*.parquet")
+                 .load(table_path(root, name)).select("_metadata.file_path", "_metadata.file_name", "_metadata.file_size"))
+        rows = df.groupBy("_metadata.file_path").agg(F.count(F.lit(1)).alias("row_count"))
+        reports.append(found.join(rows, "file_path", "left").select(
+            F.lit(name).alias("table_name"), "file_name", F.col("file_size").alias("file_bytes"),
+            F.coalesce("row_count", F.lit(0)).alias("row_count")))
+    if not reports:
+        return spark.createDataFrame([], "table_name string, file_name string, file_bytes bigint, row_count bigint")
+    return reduce(DataFrame.unionByName, reports)
