@@ -23,10 +23,11 @@ from emporia.llm.text import columns_beside, let
 
 KINDS = ["email", "ip", "card", "phone"]
 #: Possessive runs and look-behinds keep the search linear on long runs and match the same leftmost spans.
+#: Runs with too few or too many digits for a card are passed over at once.
 PATTERNS = {
     "email": r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
     "ip": r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++",
-    "card": r"[0-9]++(?:[ -][0-9]++)*+",
+    "card": r"(?<![0-9])(?<![0-9][ -])(?=(?:[0-9][ -]?){11}[0-9])(?!(?:[0-9][ -]?){19}[0-9])[0-9]++(?:[ -][0-9]++)*+",
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
 }
 #: Text that holds no match has none of these; a cheap test that spares most rows the search.
@@ -38,6 +39,8 @@ CANDIDATE = (r"(?<![A-Za-z0-9])(?:(?=[A-Za-z]*+[0-9])[A-Za-z0-9]{16,}+|\(?[0-9]{
 CUES = ["account", "clave", "contraseña", "cuenta", "iban", "key", "konto", "mobile", "passport", "password", "passwort",
         "phone", "pin", "schlüssel", "secret", "ssn", "tel", "telefon", "teléfono", "téléphone", "token"]
 CONTEXT_CHARS = 24
+#: Matches whose offsets are summed together.
+BLOCK = 256
 
 
 def _digits(m: Column) -> Column:
@@ -67,10 +70,12 @@ SPAN = "array<struct<start:int,kind:string,end:int,match:string,left:string>>"
 
 
 def _matches(text: Column, pattern: str, kind: str, needs: str, context: bool = False) -> Column:
-    """Every match with its code point range, and the text just before it if ``context``."""
-    def place(found: Column) -> Column:
-        start = F.struct(F.lit(0).alias("at"), F.array().cast(SPAN).alias("spans"))
+    """Every match with its code point range, and the text just before it if ``context``.
 
+    Offsets are summed within blocks of matches and then over the blocks:
+    appending to one long array would copy it for every match.
+    """
+    def block(pairs: Column) -> Column:
         def step(acc: Column, p: Column) -> Column:
             begin = acc["at"] + F.length(p["gap"])
             end = begin + F.length(p["match"])
@@ -78,12 +83,24 @@ def _matches(text: Column, pattern: str, kind: str, needs: str, context: bool =
             span = F.struct(begin.alias("start"), F.lit(kind).alias("kind"), end.alias("end"), p["match"].alias("match"),
                             left.alias("left"))
             return F.struct(end.alias("at"), F.concat(acc["spans"], F.array(span)).alias("spans"))
-        return F.aggregate(found, start, step, lambda acc: acc["spans"])
+        return F.aggregate(pairs, F.struct(F.lit(0).alias("at"), F.array().cast(SPAN).alias("spans")), step)
+
+    def place(pairs: Column) -> Column:
+        firsts = F.sequence(F.lit(1), F.greatest(F.size(pairs), F.lit(1)), F.lit(BLOCK))
+        return let(F.transform(firsts, lambda i: block(F.slice(pairs, i, BLOCK))), joined)
+
+    def joined(blocks: Column) -> Column:
+        before = F.aggregate(blocks, F.array(F.lit(0)), lambda acc, b: F.concat(acc, F.array(F.element_at(acc, -1) + b["at"])))
+
+        def moved(b: Column, by: Column) -> Column:
+            return F.transform(b["spans"], lambda s: F.struct((s["start"] + by).alias("start"), s["kind"].alias("kind"), (
+                s["end"] + by).alias("end"), s["match"].alias("match"), s["left"].alias("left")))
+        return F.flatten(F.zip_with(blocks, F.slice(before, F.lit(1), F.size(blocks)), moved))
 
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     zipped = F.arrays_zip(F.split(text, pattern).alias("gap"), found.alias("match"))
     pairs = F.filter(zipped, lambda p: p["match"].isNotNull())
-    return F.when(F.regexp_like(text, F.lit(needs)), place(pairs)).otherwise(F.array().cast(SPAN))
+    return F.when(F.regexp_like(text, F.lit(needs)), let(pairs, place)).otherwise(F.array().cast(SPAN))
 
 
 def base_spans(text: Column) -> Column:

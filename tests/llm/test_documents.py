@@ -106,6 +106,24 @@ def test_personal_data_matches_the_patterns(spark, odd_docs, no_docs):
     assert pii.personal_data(odd_docs).count() == odd_docs.count() and pii.personal_data(no_docs).count() == 0
 
 
+def passes_luhn(digits: str) -> bool:
+    doubled = [int(d) * (1 + i % 2) for i, d in enumerate(reversed(digits))]
+    return sum(d - 9 if d > 9 else d for d in doubled) % 10 == 0
+
+
+def test_cards_and_ips_in_runs_of_numbers(spark):
+    r = random.Random(3)  # made-up numbers; more matches than are summed in one block
+    texts = ["".join(r.choices("0123456789 -.,", [9] * 10 + [k, k, 1, 2], k=30_000)) for k in (2, 4, 8, 20)]
+    texts += [" ".join(f"4111-1111-1111-1111, {r.randrange(300)}.1.2.{r.randrange(300)};" for _ in range(700)), "1" * 12, "0" * 19, "0" * 20]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for row in pii.personal_data(docs, pii.SpanClassifier(-1.0, [0.0] * 7, [])).collect():
+        text, got = texts[row.doc_id], {k: [(s.start, s.end) for s in row.base if s.kind == k] for k in ("card", "ip")}
+        runs = [(m.span(), re.sub("[ -]", "", m[0])) for m in re.finditer(r"[0-9]([\x20-]?[0-9])+", text)]
+        assert got["card"] == [span for span, digits in runs if 12 <= len(digits) <= 19 and passes_luhn(digits)]
+        ips = [m for m in re.finditer(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", text)]
+        assert got["ip"] == [m.span() for m in ips if all(int(part) <= 255 for part in m[0].split("."))]
+
+
 def test_signatures_and_the_next_row(spark, odd_docs, no_docs, monkeypatch):
     monkeypatch.setattr(spotsigs, "ROWS_PER_RUN", 7)
     monkeypatch.setattr(spotsigs, "MOST_RANGES", 5)
