@@ -8,6 +8,7 @@ from samples import prose
 from pyspark.sql import functions as F
 
 from emporia.llm import decontaminate, licenses, pii, simhash, spotsigs
+from emporia.llm.license_texts import NOTICES
 
 
 def components(prints: list[int], max_bits: int) -> list[int]:
@@ -160,3 +161,23 @@ def test_notices_are_found_with_gaps(odd_docs, no_docs, spark):
     got = {r.doc_id: [(x.license, x.start, x.end) for x in r.licenses] for r in licenses.scan_licenses(docs).collect()}
     assert got[1] == [("MIT", 3, 33)] and got[2][0][0] == "GPL-3.0" and got[3] == []
     assert licenses.scan_licenses(odd_docs).count() == odd_docs.count() and licenses.scan_licenses(no_docs).count() == 0
+
+
+def test_every_license_text_is_found_also_with_words_changed(spark):
+    r = random.Random(6)
+    rows = []
+    for name, texts in NOTICES.items():
+        for text in texts:
+            words = text.split()
+            changed = [w if i % 12 or len(words) < 20 else "other" for i, w in enumerate(words, 1)]
+            rows += [(name, f"{prose(1, 30)}\n{text}\n{prose(2, 30)}"), (name, " ".join(changed)),
+                     (name, f"{prose(r.randrange(99), 40)} {' '.join(changed)}. Thanks!")]
+    rows += [("MIT", "Released under MIT License"), ("Apache-2.0", "licensed under Apache License, Version 2.0"),
+             (None, "Released under the Sunny License"), (None, "Licensed under the GNU General Public License, version 7"),
+             (None, prose(7, 5_000)), (None, "the permission notice shall be included in all copies"), ("MIT", NOTICES["MIT"][2].upper())]
+    docs = spark.createDataFrame(rows, "name string, text string")
+    for row in licenses.scan_licenses(docs).collect():
+        assert [x.license for x in row.licenses] == ([row.name] if row.name else []), (row.text, row.licenses)
+        assert all(0.8 <= x.coverage <= 1 and 0 <= x.start < x.end <= len(row.text) for x in row.licenses)
+    found = licenses.scan_licenses(docs.where("name = 'MIT'")).first()
+    assert found.text[found.licenses[0].start:found.licenses[0].end] in NOTICES["MIT"]
