@@ -9,10 +9,12 @@ a text counts. Everything runs on built-in DataFrame functions.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from emporia.llm.text import SPACED_WORD, let
+from emporia.llm.text import SPACED_WORD, columns_beside, let
 from emporia.operators.joins import bounded_broadcast
 from emporia.session import materialize
 
@@ -31,6 +33,10 @@ MARKS = ".,;:!?\"'()[]{}<>*_`-\u2013\u2014\u2026\u00ab\u00bb\u2018\u2019\u201c\u
 #: Documents put in order by one task.
 ROWS_PER_RUN = 4_096
 MOST_RANGES = 256
+#: Sets that share a signature and are compared by one task.
+SETS_PER_SEARCH = 10_000
+#: Guards bounds against rounding; set sizes differ by far more.
+SLACK = 1e-9
 
 
 def signatures(text: Column, chain: int = CHAIN) -> Column:
@@ -71,6 +77,58 @@ def likeness(a: Column, b: Column) -> Column:
     return F.when(either == 0, 1.0).otherwise(both / either)
 
 
+def similar_sets(sets: DataFrame, least: float = 0.8) -> DataFrame:
+    """All pairs of ``sets`` (class_id, fingerprint) with a Jaccard similarity of ``least`` or more.
+
+    Returns (a, b, likeness), ``a`` having at most as many signatures. Two such
+    sets share one of their rarest signatures, so only those are looked up,
+    among sets whose sizes allow the similarity and only as long as the
+    signatures that remain can still reach it. A signature of many sets is
+    searched in several tasks. Class ids must be unique; empty sets have no pairs.
+    """
+    each = sets.select("class_id", F.size("fingerprint").alias("n"), F.explode("fingerprint").alias("sig"))
+    shared = each.groupBy("sig").agg(F.count(F.lit(1)).alias("f")).where("f > 1")
+    ranked = each.join(shared, "sig").groupBy("class_id", "n").agg(F.sort_array(F.collect_list(F.struct("f", "sig"))).alias("sigs"))
+    k = F.size("sigs")  # a set's other signatures are its own and rarer than these
+    looked_up = F.greatest(F.lit(0), k - F.ceil(F.col("n") * least - SLACK).cast("int") + 1)
+    part = F.floor(F.log("n") / math.log(1 / least) + SLACK) if least < 1 else F.col("n")
+    rare = materialize(ranked.select("class_id", "n", part.alias("part"), (F.col("n") - k).alias("own"), F.posexplode(
+        F.slice("sigs", F.lit(1), looked_up)).alias("at", "s")).select(
+        "class_id", "n", "part", (F.col("n") - F.col("own") - F.col("at")).alias("rest"), "s.sig",
+        F.ceil(F.col("s.f") / SETS_PER_SEARCH).alias("tasks")))
+    small = rare.select("sig", "part", F.pmod(F.xxhash64("class_id"), F.col("tasks")).alias("task"), F.col("class_id").alias("a"),
+                        F.col("n").alias("n_a"), F.col("rest").alias("rest_a"))
+    large = rare.select("sig", F.explode(F.array("part", F.col("part") - 1)).alias("part"), "tasks", F.col("class_id").alias("b"),
+                        F.col("n").alias("n_b"), F.col("rest").alias("rest_b")).withColumn(
+        "task", F.explode(F.sequence(F.lit(0).cast("long"), F.col("tasks") - 1))).drop("tasks")
+    fits = (F.col("n_a") >= F.col("n_b") * least - SLACK) & (F.struct("n_a", "a") < F.struct("n_b", "b"))
+    reaches = F.least("rest_a", "rest_b") >= (F.col("n_a") + F.col("n_b")) * least / (1 + least) - SLACK
+    pairs = small.join(large, ["sig", "part", "task"]).where(fits & reaches).select("a", "b").distinct()
+    one, other = [sets.select(F.col("class_id").alias(c), F.col("fingerprint").alias(f"__{c}")) for c in ("a", "b")]
+    return pairs.join(one, "a").join(other, "b").select("a", "b", likeness(F.col("__a"), F.col("__b")).alias("likeness")).where(
+        F.col("likeness") >= least)
+
+
+def similar_documents(docs: DataFrame, least: float = 0.8) -> DataFrame:
+    """``docs`` (text) with ``class_id``, equal for equal fingerprints, and ``n_similar``.
+
+    ``n_similar`` counts the other rows whose fingerprints have a Jaccard
+    similarity of ``least`` or more, those of the same class included. Rows
+    without words (or null) form one class. Repeated rows count each.
+    """
+    prints = signatures(F.col("text"))
+    marked = docs.select(*columns_beside(docs, "class_id", "n_similar"), F.md5(F.array_join(
+        prints.cast("array<string>"), ",").cast("binary")).alias("class_id"), prints.alias("__print"))
+    sets = materialize(marked.groupBy("class_id").agg(F.any_value("__print").alias("fingerprint"), F.count(F.lit(1)).alias("rows")))
+    pairs = materialize(similar_sets(sets, least).select("a", "b"))
+    links = pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    rows = sets.select("class_id", "rows")
+    more = links.join(rows.withColumnRenamed("class_id", "b"), "b").groupBy(F.col("a").alias("class_id")).agg(F.sum("rows").alias("more"))
+    counts = rows.join(more, "class_id", "left").select(
+        "class_id", (F.col("rows") - 1 + F.coalesce("more", F.lit(0))).alias("n_similar"))
+    return marked.drop("__print").join(counts, "class_id").select(*columns_beside(docs, "class_id", "n_similar"), "class_id", "n_similar")
+
+
 def with_next(rows: DataFrame, key: str, wanted: list[str]) -> DataFrame:
     """Add ``next_<c>`` for each wanted column: its value in the row with the next greater ``key``.
 

@@ -142,6 +142,23 @@ def test_signatures_and_the_next_row(spark, odd_docs, no_docs, monkeypatch):
     assert near[0] == 1 and 0.9 < near[1] < 1 and near[2] < 0.1 and near[3:] == [1, 0]
 
 
+def test_similar_documents_equal_all_pairs(spark, odd_docs, no_docs, monkeypatch):
+    monkeypatch.setattr(spotsigs, "SETS_PER_SEARCH", 5)
+    r = random.Random(11)
+    texts = [None, "", "the", "one two"]
+    for i in range(25):
+        words = prose(i, r.choice([8, 30, 80, 200])).split()
+        for _ in range(r.choice([1, 3, 12])):  # copies with some words changed, and some longer ones
+            texts.append(" ".join(w if r.random() > r.choice([0, 0.01, 0.04]) else "changed" for w in words + words[:r.randrange(12)]))
+    docs = spark.createDataFrame(list(enumerate(texts + texts[:9])), "doc_id long, text string")
+    prints = [set(x[0]) for x in docs.orderBy("doc_id").select(spotsigs.signatures(F.col("text"))).collect()]
+    for least in (0.5, 0.8, 1.0):
+        want = [sum(len(a & b) >= least * len(a | b) for b in prints) - 1 for a in prints]
+        got = spotsigs.similar_documents(docs, least).orderBy("doc_id").collect()
+        assert [x.n_similar for x in got] == want and len({x.class_id for x in got}) == len(set(map(frozenset, prints)))
+    assert spotsigs.similar_documents(odd_docs).count() == odd_docs.count() and spotsigs.similar_documents(no_docs).count() == 0
+
+
 def test_texts_without_common_words_have_signatures_all_over(spark):
     r = random.Random(5)
     a, b = ([f"x{r.randrange(10_000)}" for _ in range(300)] for _ in range(2))
