@@ -114,10 +114,19 @@ def _split(keys: np.ndarray, parts: int) -> Iterator[tuple[int, np.ndarray]]:
             yield p, order[cuts[p]:cuts[p + 1]]
 
 
+def _planes(pairs: np.ndarray) -> bytes:
+    """The first bytes of all pairs, then the second ones and so on: the many zero bytes lie together and compress."""
+    return pairs.view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def _from_planes(packed: bytes) -> bytes:
+    return np.frombuffer(packed, np.uint8).reshape(8, -1).T.tobytes()
+
+
 def _pack(batch: int, kind: int, parts: int, keys: np.ndarray, docs: np.ndarray, more: np.ndarray) -> Iterator[tuple]:
     """One row for each part, in the order of ``PART_ROW``; the last axis of ``more`` runs over the keys."""
     for p, i in _split(keys, parts):
-        yield p, batch, kind, keys[i].tobytes(), docs[i].tobytes(), more[..., i].tobytes()
+        yield p, batch, kind, _planes(keys[i]) if kind == PAIR else keys[i].tobytes(), docs[i].tobytes(), more[..., i].tobytes()
 
 
 def _pack_rare(batch: int, parts: int, hashes: np.ndarray, ids: np.ndarray, end: int, marks: np.ndarray) -> Iterator[tuple]:
@@ -137,7 +146,8 @@ def _unpack(rows: pd.DataFrame, kind: int, more: type, width: int = 1) -> tuple[
     own = rows[rows["kind"] == kind]
     marks = [np.frombuffer(d, np.int32) + np.int64(b << 21) for b, d in zip(own["batch"], own["docs"])]
     rest = [np.frombuffer(m, more).reshape(width, -1) for m in own["more"]] if width else []
-    return (np.frombuffer(b"".join(own["keys"]), np.uint64), np.concatenate([np.empty(0, np.int64), *marks]),
+    keys = b"".join(map(_from_planes, own["keys"]) if kind == PAIR else own["keys"])
+    return (np.frombuffer(keys, np.uint64), np.concatenate([np.empty(0, np.int64), *marks]),
             np.concatenate([np.empty((width, 0), more), *rest], axis=1))
 
 
