@@ -2,12 +2,13 @@
 
 import datetime as dt
 import math
+import time
 
 import numpy as np
 
 from emporia.operators import anomaly as N
 from emporia.operators import forecast as FC
-from emporia.operators.isoforest import isolation_scores
+from emporia.operators.isoforest import fit, isolation_scores
 
 
 def _months(n, start=dt.date(2015, 1, 1)):
@@ -85,3 +86,17 @@ def test_rolling_deviation_skips_missing_months(spark):
     assert out[dt.date(2020, 1, 1)].revenue_deviation_pct == 0.0
     assert out[dt.date(2020, 5, 1)].rolling_mean == 200.0
     assert out[dt.date(2020, 5, 1)].revenue_deviation_pct == 50.0
+
+
+def test_short_series_are_scored_fast_and_as_by_a_kept_forest():
+    x = np.random.default_rng(3).normal(size=(60, 4)).round(1)
+    took = {"kept": [], "small": []}
+    for _ in range(5):
+        start = time.process_time()
+        kept = fit(x).scores(x)
+        middle = time.process_time()
+        small = isolation_scores(x)
+        took["kept"].append(middle - start)
+        took["small"].append(time.process_time() - middle)
+        assert np.array_equal(kept, small)
+    assert min(took["small"]) < 0.7 * min(took["kept"])
