@@ -3,6 +3,7 @@
 import datetime as dt
 
 from emporia.operators.anomaly import anomaly_features
+from emporia.operators.measures import dashboard_cube
 
 JAN, FEB = dt.date(2020, 1, 1), dt.date(2020, 2, 1)
 COLUMNS = ("order_number long, order_month date, order_year int, customer_key long, store_type string, store_country string, store_state string, "
@@ -28,3 +29,12 @@ def test_monthly_features_count_orders_and_customers_once(spark):
         ("product", "Chess", JAN): (20.0, 2, 10.0, 2, 1), ("product", "Chess", FEB): (10.0, 1, 10.0, 1, 0),
         ("product", "Go", JAN): (20.0, 1, 20.0, 2, 1)}
     assert "Expand" not in _plan(panel)
+
+
+def test_the_cube_copies_only_sums(spark):
+    cube = dashboard_cube(spark.createDataFrame(LINES, COLUMNS))
+    total = cube.where("all_years AND all_countries AND all_categories").first()
+    assert (total.revenue, total.orders, total.customers) == (50.0, 3, 1)
+    unknown = cube.where("NOT all_categories AND category IS NULL AND all_years AND all_countries").first()
+    assert (unknown.orders, unknown.customers) == (1, 0)
+    assert _plan(cube).count("Expand") == 1
