@@ -4,6 +4,7 @@ import datetime as dt
 
 from emporia.operators.anomaly import anomaly_features
 from emporia.operators.measures import dashboard_cube
+from emporia.operators.profile import approx_iqr_outliers
 
 JAN, FEB = dt.date(2020, 1, 1), dt.date(2020, 2, 1)
 COLUMNS = ("order_number long, order_month date, order_year int, customer_key long, store_type string, store_country string, store_state string, "
@@ -38,3 +39,10 @@ def test_the_cube_copies_only_sums(spark):
     unknown = cube.where("NOT all_categories AND category IS NULL AND all_years AND all_countries").first()
     assert (unknown.orders, unknown.customers) == (1, 0)
     assert _plan(cube).count("Expand") == 1
+
+
+def test_fences_are_broadcast(spark):
+    rows = spark.createDataFrame([("a", float(v)) for v in (1, 2, 3, 4, 100)] + [(None, 5.0)], "g string, v double")
+    out = approx_iqr_outliers(rows, "v", "g")
+    assert {r.g: (r.rows, r.outliers) for r in out.collect()} == {"a": (5, 1), None: (1, 0)}
+    assert "strategy=broadcast" in _plan(out)
