@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from emporia.functions import exprs as X
-from emporia.operators.joins import salted_left_join
-from emporia.plans.staging import LINE_FIELDS, LINE_KEYS, NEWEST_BY
+from emporia.operators.joins import MAX_BROADCAST_REPEATS, bounded_broadcast, split_repeats
+from emporia.plans.staging import LINE_FIELDS, LINE_KEYS, NEWEST_BY, typed_lines
 from emporia.session import materialize
 
 
@@ -38,35 +40,34 @@ def revenue_bridge(list_lines: DataFrame, stores: DataFrame, fact: DataFrame) ->
         cents(F.col("usd") - (F.col("listed") - F.col("excluded"))).alias("conversion_effect"), cents(F.col("usd")).alias("revenue_usd"))
 
 
-def quarantine_sales_lines(raw: DataFrame, priced: DataFrame, products: DataFrame, customers: DataFrame, stores: DataFrame,
-                           hot_customers: list, partitions: int) -> DataFrame:
+def quarantine_sales_lines(raw: DataFrame, price: Callable[[DataFrame], DataFrame], products: DataFrame, customers: DataFrame,
+                           stores: DataFrame) -> DataFrame:
     """Raw sales rows that never reach the fact, and those that do with an unknown customer or store.
 
     Each carries the first ``reason`` that fits: missing_key, superseded,
     repeat, unknown_product, no_quantity, no_price, no_revenue,
     unknown_customer, unknown_store. Only the last two are ``in_fact``.
+    ``price`` gives typed lines their dollar amount ``_rev``. Rows are judged
+    where they lie; only lines that came more than once are brought together.
     """
+    has_key = " AND ".join(f"{k} IS NOT NULL" for k in LINE_KEYS)
+    alone, repeated = split_repeats(raw.where(has_key), LINE_KEYS)
     # numbered once and stored, so that one of several equal copies is the kept one in every later step
-    rows = materialize(raw.withColumn("_id", F.monotonically_increasing_id())).withColumn("_copy", F.struct(*NEWEST_BY, *LINE_FIELDS))
-    kept = (rows.where(" AND ".join(f"{k} IS NOT NULL" for k in LINE_KEYS)).groupBy(*LINE_KEYS)
-            .agg(F.max(F.struct("_copy", "_id")).alias("_kept"))
-            .select(*LINE_KEYS, "_kept", "_kept._copy.customer_key", "_kept._copy.store_key", "_kept._copy.product_key",
-                    X.parse_int_half_up("_kept._copy.quantity").alias("_units")))
-
-    def known(table: DataFrame, key: str) -> DataFrame:
-        return table.select(key).distinct().withColumn(f"_has_{key}", F.lit(True))
-
-    judged = (kept.join(products.select("product_key", F.lit(True).alias("_has_product_key"), "_price_dec"), "product_key", "left")
-              .join(priced.select(*LINE_KEYS, F.lit(True).alias("_priced")), LINE_KEYS, "left")
-              .join(known(stores, "store_key"), "store_key", "left"))
-    judged = salted_left_join(judged, known(customers, "customer_key"), "customer_key", hot_customers, partitions)
-    why = (F.when(F.col("_priced"), F.when(F.col("_has_customer_key").isNull(), "unknown_customer")
-                  .when(F.col("_has_store_key").isNull(), "unknown_store"))
-           .when(F.col("_has_product_key").isNull(), "unknown_product").when(F.col("_units").isNull(), "no_quantity")
-           .when(F.col("_price_dec").isNull(), "no_price").otherwise("no_revenue"))
-    fate = judged.select(*LINE_KEYS, "_kept", why.alias("_why"), F.coalesce("_priced", F.lit(False)).alias("_priced"))
+    rows = materialize(repeated.withColumn("_id", F.monotonically_increasing_id())).withColumn("_copy", F.struct(*NEWEST_BY, *LINE_FIELDS))
+    compared = rows.join(rows.groupBy(*LINE_KEYS).agg(F.max(F.struct("_copy", "_id")).alias("_kept")), LINE_KEYS)
     is_kept = F.col("_id") == F.col("_kept._id")
-    reason = (F.when(F.col("_kept").isNull(), "missing_key").when(~F.col("_copy").eqNullSafe(F.col("_kept._copy")), "superseded")
-              .when(~is_kept, "repeat").otherwise(F.col("_why")))
-    return (rows.join(fate, LINE_KEYS, "left").withColumn("reason", reason).where("reason IS NOT NULL")
-            .select(*raw.columns, "reason", F.coalesce(is_kept & F.col("_priced"), F.lit(False)).alias("in_fact")))
+    kept = compared.where(is_kept).select(*raw.columns)
+    why_not = F.when(F.col("_copy").eqNullSafe(F.col("_kept._copy")), "repeat").otherwise("superseded")
+    out = raw.where(f"NOT ({has_key})").withColumn("reason", F.lit("missing_key")).unionByName(
+        compared.where(~is_kept).select(*raw.columns, why_not.alias("reason"))).withColumn("in_fact", F.lit(False))
+
+    lines = (kept if alone is None else alone.unionByName(kept)).withColumn("_raw", F.struct(*raw.columns))
+    judged = price(typed_lines(lines, keep=["_raw"])).select("_raw", "customer_key", "store_key", "product_key", "quantity", "_price_dec", "_rev")
+    for table, key in ((products, "product_key"), (stores, "store_key"), (customers, "customer_key")):
+        unknown = materialize(raw.select(key).distinct().join(table.select(key), key, "left_anti")).withColumn(f"_no_{key}", F.lit(True))
+        judged = judged.join(bounded_broadcast(unknown, MAX_BROADCAST_REPEATS), judged[key].eqNullSafe(unknown[key]), "left").drop(unknown[key])
+    in_fact = F.coalesce(F.col("_rev") > 0, F.lit(False))
+    reason = (F.when(in_fact, F.when(F.col("_no_customer_key"), "unknown_customer").when(F.col("_no_store_key"), "unknown_store"))
+              .when(F.col("_no_product_key"), "unknown_product").when(F.col("quantity").isNull(), "no_quantity")
+              .when(F.col("_price_dec").isNull(), "no_price").otherwise("no_revenue"))
+    return judged.select("_raw.*", reason.alias("reason"), in_fact.alias("in_fact")).where("reason IS NOT NULL").unionByName(out)
