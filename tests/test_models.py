@@ -100,3 +100,14 @@ def test_short_series_are_scored_fast_and_as_by_a_kept_forest():
         took["small"].append(time.process_time() - middle)
         assert np.array_equal(kept, small)
     assert min(took["small"]) < 0.7 * min(took["kept"])
+
+
+def test_scoring_a_series_takes_a_fraction_of_keeping_its_trees():
+    x = np.random.default_rng(4).normal(size=(60, 4))
+    took = {fit: [], isolation_scores: []}
+    for _ in range(5):
+        for score in took:
+            start = time.process_time()
+            score(x)
+            took[score].append(time.process_time() - start)
+    assert min(took[isolation_scores]) < 0.4 * min(took[fit])
