@@ -32,6 +32,11 @@ def test_monthly_features_count_orders_and_customers_once(spark):
     assert "Expand" not in _plan(panel)
 
 
+def test_monthly_features_shuffle_a_products_lines_once(spark):
+    panel = anomaly_features(spark.createDataFrame(LINES, COLUMNS))
+    assert _plan(panel).count("RepartitionByExpression") == 3  # by order, by customer, by product and month
+
+
 def test_the_cube_copies_only_sums(spark):
     cube = dashboard_cube(spark.createDataFrame(LINES, COLUMNS))
     total = cube.where("all_years AND all_countries AND all_categories").first()
