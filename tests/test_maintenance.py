@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from emporia import jobs
 from emporia.operators import forecast
+from emporia.sources import sinks
 from emporia.sources.raw import RAW_TABLES
 from emporia.streaming import fact_stream
 
@@ -64,3 +65,10 @@ def test_later_months_change_no_forecast(spark):
         assert (r.predicted_revenue, r.lower_bound) == (second[d].predicted_revenue, second[d].lower_bound)
         assert r.lower_bound <= r.predicted_revenue <= r.upper_bound
         assert r.naive_revenue == r.actual_revenue - 60 and r.predicted_revenue == pytest.approx(r.actual_revenue, rel=0.1)
+
+
+def test_a_batch_stores_its_own_lines_only(spark, odd, tmp_path):
+    raw = spark.read.parquet(f"{odd}/order_lines.parquet").where("order_number IS NOT NULL AND line_item IS NOT NULL")
+    for _ in range(3):  # the same batch again, as after a restart
+        fact_stream.merge_lines(raw.limit(5), str(tmp_path))
+    assert [spark.read.parquet(v).count() for v in sinks.committed_versions(spark, f"{tmp_path}/lines")] == [5, 5, 5]
