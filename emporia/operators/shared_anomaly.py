@@ -52,7 +52,7 @@ def fit_levels(months: DataFrame, most_rows: int = 4096, trees: int = 100, least
     draw = Window.partitionBy("level").orderBy(F.xxhash64("level", "dimension", "period"), "dimension", "period")
     sample = months.withColumn("_r", F.row_number().over(draw)).where(F.col("_r") <= most_rows).select("level", "_r", *FEATURES)
     rows = sample.toPandas().sort_values(["level", "_r"])  # at most most_rows a level
-    return {level: isoforest.fit(own[FEATURES].to_numpy(float), trees) for level, own in rows.groupby("level") if len(own) >= least_rows}
+    return {level: isoforest.fit(own[FEATURES].to_numpy(float), trees, in_turn=True) for level, own in rows.groupby("level") if len(own) >= least_rows}
 
 
 def shared_anomaly_model(panel: DataFrame, contamination: float = 0.05) -> DataFrame:
